@@ -12,10 +12,11 @@ hinge loss without intercept, step ``1/sqrt(t)``:
 stopping after ``iterations`` steps or at the first step t >= 2 whose change
 has norm below ``tol * max(|w|, 1)``.  Each step is one distributed pass over
 the cached training rows: the current weights go out as a broadcast variable,
-every partition adds up its violating rows into a sparse partial gradient
-(numpy over Arrow batches), and a grouped sum reduces the partials to at most
-``buckets`` rows for the driver.  Nothing the driver holds grows with the
-number of rows.
+every partition adds up its violating rows into a partial gradient (numpy
+over Arrow batches).  With few partitions the dense partials go straight to
+the driver in a single stage; with many, a grouped sum on the executors
+reduces them to at most ``buckets`` values first.  Nothing the driver holds
+grows with the number of rows.
 
 ``linear_svc`` fits the same objective family with Spark ML's ``LinearSVC``.
 """
@@ -48,24 +49,23 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
 def with_sparse_counts(df: DataFrame, token_array: Column, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``indices, values``: ascending buckets holding a token and their token counts.
 
-    The bucket numbers of a row are sorted, the start of every run of equal
-    numbers is found, and run lengths become the counts: linear in the row's
-    token count, evaluated where the row is, with no shuffle.
+    The bucket numbers of a row are sorted and compared with the same array
+    shifted by one; a change marks the start of a run, and the distance
+    between consecutive run starts is the count.  Every lambda only sees its
+    own elements, so the work is linear in the row's token count, and it runs
+    where the row is, with no shuffle.
     """
     ids = df.withColumn("_ids", F.array_sort(F.transform(token_array, lambda t: term_bucket(t, buckets))))
     n = F.size("_ids")
-    runs = ids.withColumn(
-        "_starts",
-        F.filter(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda i: (n > 0)
-            & ((i == 1) | (F.element_at("_ids", i) != F.element_at("_ids", F.greatest(i - 1, F.lit(1))))),
-        ),
+    prev = F.concat(F.array(F.lit(-1)), F.slice("_ids", 1, F.greatest(n - 1, F.lit(0))))
+    marked = ids.withColumn("_starts", F.filter(F.transform(F.zip_with("_ids", prev, lambda c, p: c != p), lambda f, i: F.when(f, i).otherwise(F.lit(-1))), lambda x: x >= 0)).withColumn(
+        "indices", F.filter(F.zip_with("_ids", prev, lambda c, p: F.when(c != p, c).otherwise(F.lit(-1))), lambda x: x >= 0)
     )
-    return runs.withColumn("indices", F.transform("_starts", lambda i: F.element_at("_ids", i))).withColumn(
-        "values",
-        F.transform("_starts", lambda i, j: (F.coalesce(F.get("_starts", j + 1), n + 1) - i).cast("double")),
-    ).drop("_ids", "_starts")
+    m = F.size("_starts")
+    nexts = F.concat(F.slice("_starts", 2, F.greatest(m - 1, F.lit(0))), F.array(n))
+    counts = F.zip_with("_starts", nexts, lambda a, b: (b - a).cast("double"))
+    empty = F.array().cast("array<double>")
+    return marked.withColumn("values", F.when(m == 0, empty).otherwise(counts)).drop("_ids", "_starts")
 
 
 def labelled_features(reviews: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -89,11 +89,16 @@ def train_test_split(df: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED
     )
 
 
-def _gradient_partitions(weights_bc, num_features: int):
+def _partition_gradients(weights_bc, num_features: int, dense: bool):
+    """Per partition: the sum of ``y * x`` over rows with ``y * (w . x) < 1``.
+
+    Emitted either as one dense float64 blob per partition (few partitions,
+    summed by the driver) or as sparse ``(bucket, g)`` rows for a grouped sum.
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = weights_bc.value
         total = np.zeros(num_features)
-        touched = False
         for batch in batches:
             if batch.empty:
                 continue
@@ -105,17 +110,24 @@ def _gradient_partitions(weights_bc, num_features: int):
             row = np.repeat(np.arange(len(batch)), lengths)
             margin = np.bincount(row, weights=w[idx] * val, minlength=len(batch))
             y = batch["y"].to_numpy(dtype=np.float64)
-            violating = (y * margin) < 1.0
-            coef = (y * violating)[row]
+            coef = (y * ((y * margin) < 1.0))[row]
             total += np.bincount(idx, weights=coef * val, minlength=num_features)
-            touched = True
-        if touched:
+        if dense:
+            yield pd.DataFrame({"g": [total.tobytes()]})
+        else:
             nz = np.nonzero(total)[0]
             yield pd.DataFrame({"bucket": nz.astype(np.int32), "g": total[nz]})
 
     return run
 
 
+# Up to this many partitions the partial gradients go straight to the driver in
+# one stage (each is num_features doubles); beyond it a grouped sum reduces
+# them on the executors first, so the driver never receives more than one
+# value per bucket.
+DIRECT_REDUCE_PARTITIONS = 64
+
+
 def train_svm_sgd(
     train: DataFrame,
     num_features: int = DEFAULT_BUCKETS,
@@ -123,31 +135,41 @@ def train_svm_sgd(
     reg: float = 0.01,
     step: float = 1.0,
     tol: float = 0.001,
+    rows_per_partition: int = 200_000,
 ) -> tuple[np.ndarray, int]:
     """Weights and the number of steps taken, for rows ``label (0/1), indices (0-based), values``."""
     bad = train.where(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull()).limit(1).count()
     if bad:
         raise ValueError("SVM labels must be 0 or 1")
-    data = train.select(
+    rows = train.select(
         (F.col("label") * 2.0 - 1.0).alias("y"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n = rows.count()
+    w = np.zeros(num_features)
+    if n == 0:
+        return w, 0
+    # Every step is one pass over the cached rows; size partitions to the data so a
+    # small training set does not pay for many near-empty tasks on every step.
+    partitions = max(1, -(-n // rows_per_partition))
+    data = rows.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
     sc = train.sparkSession.sparkContext
     try:
-        n = data.count()
-        w = np.zeros(num_features)
-        if n == 0:
-            return w, 0
+        data.count()
+        dense = partitions <= DIRECT_REDUCE_PARTITIONS
         taken = 0
         for t in range(1, iterations + 1):
             bc = sc.broadcast(w)
-            partials = data.mapInPandas(_gradient_partitions(bc, num_features), "bucket int, g double")
-            rows = partials.groupBy("bucket").agg(F.sum("g").alias("g")).collect()
-            bc.unpersist()
             grad = np.zeros(num_features)
-            if rows:
-                b = np.fromiter((r["bucket"] for r in rows), dtype=np.int64, count=len(rows))
-                g = np.fromiter((r["g"] for r in rows), dtype=np.float64, count=len(rows))
-                grad[b] = g
+            if dense:
+                for r in data.mapInPandas(_partition_gradients(bc, num_features, True), "g binary").collect():
+                    grad += np.frombuffer(r["g"], dtype=np.float64)
+            else:
+                partials = data.mapInPandas(_partition_gradients(bc, num_features, False), "bucket int, g double")
+                reduced = partials.groupBy("bucket").agg(F.sum("g").alias("g")).collect()
+                if reduced:
+                    b = np.fromiter((r["bucket"] for r in reduced), dtype=np.int64, count=len(reduced))
+                    grad[b] = np.fromiter((r["g"] for r in reduced), dtype=np.float64, count=len(reduced))
+            bc.unpersist()
             s = step / np.sqrt(t)
             new_w = (1.0 - s * reg) * w + (s / n) * grad
             change = float(np.linalg.norm(new_w - w))
@@ -202,7 +224,7 @@ def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", bin
     return float(evaluator.evaluate(data))
 
 
-def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 200) -> DataFrame:
+def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 100) -> DataFrame:
     """Fit ``LinearSVC`` (hinge loss + reg/2 |w|^2, no intercept, no standardisation) and score ``test``.
 
     Sparse vectors are built JVM-side by ``CountVectorizer`` over the bucket
