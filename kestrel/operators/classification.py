@@ -28,8 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import Bucketizer, CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from pyspark.storagelevel import StorageLevel
 
 from kestrel.functions.hashing import DEFAULT_BUCKETS, split_value, term_bucket
 from kestrel.functions.text import tokens
+from kestrel.operators.prefix import exclusive_prefix
 
 SPLIT_SEED = 123
 TRAIN_FRACTION = 0.6
@@ -212,16 +212,58 @@ def _margin_udf(spark, weights: np.ndarray):
     return margin
 
 
-def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", bins: int = 0) -> float | None:
-    """Area under the ROC curve; ``bins=0`` is exact (tied scores count one half)."""
-    counts = scored.agg(
-        F.count_if(F.col(label) == 1.0).alias("p"), F.count_if(F.col(label) == 0.0).alias("q")
+def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """Positives and negatives per distinct score (a partial aggregate shrinks ties map-side)."""
+    return scored.groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+    )
+
+
+def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", blocks: int = 64) -> float | None:
+    """Exact area under the ROC curve: the share of (positive, negative) pairs ranked right.
+
+    Tied scores count one half.  Per distinct score s it adds
+    ``pos(s) * (negatives below s + neg(s) / 2)``; the negatives below every
+    score are an exclusive prefix sum over the score order, computed block by
+    block, so the result does not depend on partitioning.  Returns None when
+    one class is missing.
+    """
+    per = _score_counts(scored, score, label)
+    with_below = exclusive_prefix(per, "score", "neg", "sum", "below", blocks, strictly_smaller_key=False)
+    row = with_below.agg(
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("q"),
+        F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") / 2.0)).alias("wins"),
     ).first()
-    if not counts["p"] or not counts["q"]:
+    if not row["p"] or not row["q"]:
+        return None
+    return float(row["wins"]) / (float(row["p"]) * float(row["q"]))
+
+
+def roc_area_binned(scored: DataFrame, score: str = "margin", label: str = "label", bins: int = 1000) -> float | None:
+    """ROC area from a curve down-sampled to at most ``bins`` thresholds.
+
+    Thresholds are approximate quantiles of the scores, so bins hold about
+    equal numbers of rows; the per-bin counts (at most ``bins`` rows) give the
+    curve's points, joined by the trapezoid rule.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    cuts = sorted(set(scored.approxQuantile(score, probs, 1.0 / (4 * bins)))) if probs else []
+    inner = [c for c in cuts if c not in (float("-inf"), float("inf"))]
+    per = _score_counts(scored, score, label).where(~F.isnan("score"))
+    binned = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score", outputCol="bin").transform(per)
+    counts = binned.groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).collect()
+    counts.sort(key=lambda r: -r["bin"])
+    p = sum(r["pos"] for r in counts)
+    q = sum(r["neg"] for r in counts)
+    if not p or not q:
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=bins)
-    data = scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))
-    return float(evaluator.evaluate(data))
+    area, tp, fp = 0.0, 0, 0
+    for r in counts:
+        ntp, nfp = tp + r["pos"], fp + r["neg"]
+        area += (nfp - fp) / q * (tp + ntp) / (2.0 * p)
+        tp, fp = ntp, nfp
+    return area
 
 
 def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 100) -> DataFrame:

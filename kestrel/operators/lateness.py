@@ -2,50 +2,28 @@
 
 Arrival order is ``msg_id`` order.  A message is late when its ``ts`` is more
 than ``threshold`` seconds below the largest ``ts`` of all messages with a
-smaller id.  A single running maximum over the whole feed would pull every row
-into one task, so the prefix maximum is computed in two levels:
-
-1. ``msg_id`` is cut into ordered blocks at approximate quantiles, so blocks
-   hold similar row counts even when ids bunch up;
-2. inside a block a range window gives the maximum over strictly smaller ids;
-3. the per-block maxima (one row per block, a number bounded by the block
-   count) give, by a tiny ordered scan, the maximum of all earlier blocks,
-   which is broadcast back.
-
-Copies of a message share id and time stamp; the strict ``< msg_id`` frame
-ignores them, and the few late rows are de-duplicated at the end.
+smaller id.  The running maximum is an exclusive prefix maximum computed block
+by block (see ``kestrel.operators.prefix``), so no step pulls the feed into one
+task.  Copies of a message share id and time stamp; the strictly-smaller-id
+frame ignores them, and the few late rows are de-duplicated at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.prefix import exclusive_prefix, quantile_blocks
+
 
 def id_blocks(df: DataFrame, id_col: str, blocks: int) -> DataFrame:
     """Add ``block``: the ordered block of ``id_col`` among ``blocks`` quantile ranges."""
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = sorted(set(df.approxQuantile(id_col, probs, 1.0 / (4 * blocks)))) if probs else []
-    splits = [float("-inf"), *[c for c in cuts if c not in (float("-inf"), float("inf"))], float("inf")]
-    with_d = df.withColumn("_id_d", F.col(id_col).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_id_d", outputCol="_block", handleInvalid="keep")
-    return bucketizer.transform(with_d).withColumn("block", F.col("_block").cast("int")).drop("_id_d", "_block")
+    return quantile_blocks(df, id_col, blocks)
 
 
-def prior_max(df: DataFrame, id_col: str, value_col: str, blocks: int) -> DataFrame:
+def prior_max(df: DataFrame, id_col: str, value_col: str, blocks: int, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``prior``: the maximum of ``value_col`` over rows with a strictly smaller ``id_col``."""
-    blocked = id_blocks(df, id_col, blocks)
-    inside = Window.partitionBy("block").orderBy(id_col).rangeBetween(Window.unboundedPreceding, -1)
-    block_max = blocked.groupBy("block").agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = block_max.select("block", F.max("_bmax").over(earlier).alias("_before"))
-    return (
-        blocked.withColumn("_inside", F.max(value_col).over(inside))
-        .join(F.broadcast(before), "block")
-        .withColumn("prior", F.greatest("_inside", "_before"))
-        .drop("_inside", "_before", "block")
-    )
+    return exclusive_prefix(df, id_col, value_col, "max", "prior", blocks, bounds)
 
 
 def late_messages(posts: DataFrame, threshold_seconds: float = 10.0, blocks: int | None = None) -> DataFrame:

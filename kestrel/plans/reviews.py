@@ -81,22 +81,22 @@ def svm_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return write_table(scored, out_dir or work_path(spark, "svm_scores"))
 
 
-def _roc_row(spark: SparkSession, scored: DataFrame, bins: int) -> DataFrame:
+def _roc_row(spark: SparkSession, scored: DataFrame) -> DataFrame:
     counts = scored.agg(F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") == 0.0).alias("q")).first()
-    area = clf.roc_area(scored, bins=bins)
+    area = clf.roc_area(scored)
     return spark.createDataFrame([(int(counts["p"]), int(counts["q"]), area)], "positives long, negatives long, roc_area double")
 
 
 def svm_roc_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = split_features(spark, tables_dir).persist()
     scored = _scores(features, trained_weights(features))
-    return _roc_row(spark, scored, 0)
+    return _roc_row(spark, scored)
 
 
 def svm_roc_area_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
     features = split_features(spark, tables_dir).persist()
     scored = _scores(features, trained_weights(features))
-    area = clf.roc_area(scored, bins=bins)
+    area = clf.roc_area_binned(scored, bins=bins)
     return spark.createDataFrame([(area,)], "roc_area_binned double")
 
 
@@ -128,7 +128,7 @@ def review_sentiment_svm(spark: SparkSession, tables_dir: str, out_dir: str | No
         F.count_if(F.col("part") == "train").alias("n_train"),
         F.count_if(F.col("part") == "test").alias("n_test"),
     ).first()
-    area = clf.roc_area(scores, bins=0)
+    area = clf.roc_area(scores)
     features.unpersist()
     row = (int(sizes["n_accepted"]), int(rejects.count()), int(sizes["n_train"]), int(sizes["n_test"]), area)
     return spark.createDataFrame([row], "n_accepted long, n_rejected long, n_train long, n_test long, roc_area double")

@@ -69,3 +69,39 @@ def vector_clusters_silhouette(spark: SparkSession, tables_dir: str) -> DataFram
     score = clustering.silhouette(fitted.assigned)
     rows = [("centre", i, c, None) for i, c in enumerate(centres)] + [("silhouette", None, None, score)]
     return spark.createDataFrame(rows, "kind string, cluster int, centre array<double>, silhouette double")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+_DEC = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_VECTOR_ITEMS = rf"""trimmed AS (
+  SELECT line_id, line, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM vector_lines),
+items AS (
+  SELECT line_id, line, list_filter(string_split(t, ' '), lambda s: s <> '') AS it
+  FROM trimmed WHERE t <> '' AND NOT starts_with(t, '#')),
+typed AS (
+  SELECT line_id, line,
+         CASE WHEN regexp_full_match(it[1], '{_DEC}') THEN TRY_CAST(it[1] AS DOUBLE) END AS label,
+         it[2:] AS pairs
+  FROM items),
+judged AS (
+  SELECT line_id, line, label,
+         list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 1) AS INTEGER)) AS indices,
+         list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 2) AS DOUBLE)) AS vals,
+         list_bool_and(list_transform(pairs, lambda p: regexp_full_match(p, '[0-9]+:{_DEC}'))) AS well
+  FROM typed),
+ok AS (
+  SELECT *, label IS NOT NULL AND isfinite(label) AND coalesce(well, true)
+            AND coalesce(list_bool_and(list_transform(indices, lambda i: i IS NOT NULL AND i >= 1)), true)
+            AND coalesce(list_bool_and(list_transform(vals, lambda v: v IS NOT NULL AND isfinite(v))), true)
+            AND list_sort(indices) = indices AND len(list_distinct(indices)) = len(indices) AS accepted
+  FROM judged)"""
+
+PARSE_VECTOR_LINES_SQL = f"""
+WITH {_VECTOR_ITEMS}
+SELECT line_id, label, indices, vals AS "values" FROM ok WHERE accepted
+"""
+
+VECTOR_LINE_REJECTS_SQL = f"""
+WITH {_VECTOR_ITEMS}
+SELECT line_id, line FROM ok WHERE NOT coalesce(accepted, false)
+"""
