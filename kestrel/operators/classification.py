@@ -266,12 +266,13 @@ def roc_area_binned(scored: DataFrame, score: str = "margin", label: str = "labe
     return area
 
 
-def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 100) -> DataFrame:
+def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
     """Fit ``LinearSVC`` (hinge loss + reg/2 |w|^2, no intercept, no standardisation) and score ``test``.
 
     Sparse vectors are built JVM-side by ``CountVectorizer`` over the bucket
     numbers as terms: its vocabulary is a permutation of the buckets, which
-    changes no margin of a linear model.
+    changes no margin of a linear model.  The training vectors are cached for
+    the optimiser's passes and released once the model is fitted.
     """
 
     def as_terms(df: DataFrame) -> DataFrame:
@@ -280,11 +281,14 @@ def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: i
             F.flatten(F.transform(F.arrays_zip("indices", "values"), lambda e: F.array_repeat(e["indices"].cast("string"), e["values"].cast("int")))),
         )
 
-    train_t = as_terms(train)
-    vocab = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(train_t)
-    fitted = LinearSVC(
-        featuresCol="features", labelCol="label", regParam=reg, fitIntercept=False, standardization=False, maxIter=max_iter
-    ).fit(vocab.transform(train_t))
+    train_t = as_terms(train).select("line_id", "label", "_terms").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vocab = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(train_t)
+        fitted = LinearSVC(
+            featuresCol="features", labelCol="label", regParam=reg, fitIntercept=False, standardization=False, maxIter=max_iter
+        ).fit(vocab.transform(train_t))
+    finally:
+        train_t.unpersist()
     scored = fitted.transform(vocab.transform(as_terms(test)))
     margin = vector_to_array("rawPrediction")[1]
     return scored.select(
