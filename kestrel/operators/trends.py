@@ -24,8 +24,15 @@ WINDOW_SLIDE = "2 seconds"
 
 
 def distinct_messages(posts: DataFrame) -> DataFrame:
-    """One row per ``msg_id``; copies of a message are identical, so any row represents it."""
-    return posts.dropDuplicates(["msg_id"])
+    """One row per message.
+
+    The feed's re-sends are exact copies (same id, time stamp and text), so a
+    hash ``distinct`` over the three columns removes them.  Unlike a
+    ``dropDuplicates`` on the id alone, whose "keep any row" buffer holds a
+    string and forces a sort-based aggregate, this stays a partial + final
+    hash aggregate.  ``resent_messages`` reports ids whose copies disagree.
+    """
+    return posts.select("msg_id", "ts", "value").distinct()
 
 
 def message_tokens(messages: DataFrame) -> DataFrame:
