@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from kestrel.operators import clustering
 from kestrel.session import work_path
@@ -41,32 +42,48 @@ def width_of(points: DataFrame) -> int:
     return int(top or 0)
 
 
-def fit(spark: SparkSession, tables_dir: str) -> tuple[clustering.Clustering, int]:
+def points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Accepted lines as points: ``dense`` (array of width d) and ``features`` (vector)."""
     accepted = parse_vector_lines(spark, tables_dir)
     width = width_of(accepted)
-    points = accepted.withColumn("dense", clustering.dense_array(F.col("indices"), F.col("values"), width)).withColumn(
+    pts = accepted.withColumn("dense", clustering.dense_array(F.col("indices"), F.col("values"), width)).withColumn(
         "features", array_to_vector("dense")
     )
-    model = clustering.fit_kmeans(points, K, MAX_ITER, seeds=(SEED,))
-    return clustering.number_clusters(model, points, "line_id"), width
+    return pts, width
+
+
+def fit(pts: DataFrame) -> clustering.Clustering:
+    model = clustering.fit_kmeans(pts, K, MAX_ITER, seeds=(SEED,))
+    return clustering.number_clusters(model, pts, "line_id")
 
 
 def vector_point_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit(spark, tables_dir)[0].assigned.select("line_id", "cluster", "label")
+    pts, _ = points(spark, tables_dir)
+    return fit(pts).assigned.select("line_id", "cluster", "label")
 
 
 def vector_kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fitted, width = fit(spark, tables_dir)
-    centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
-    cost = clustering.array_cost(fitted.assigned, "dense", centres)
-    return cost.select(F.lit(K).alias("k"), "points", F.lit(width).alias("width"), "cost")
+    pts, width = points(spark, tables_dir)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit(pts)
+        centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
+        row = clustering.array_cost(fitted.assigned, "dense", centres).first()
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame([(K, int(row["points"]), width, float(row["cost"]))], "k int, points long, width int, cost double")
 
 
 def vector_clusters_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows 'centre' (cluster 0 and 1 with their centre) and one 'silhouette' row."""
-    fitted, width = fit(spark, tables_dir)
-    centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
-    score = clustering.silhouette(fitted.assigned)
+    pts, width = points(spark, tables_dir)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit(pts)
+        centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
+        score = clustering.silhouette(fitted.assigned)
+    finally:
+        pts.unpersist()
     rows = [("centre", i, c, None) for i, c in enumerate(centres)] + [("silhouette", None, None, score)]
     return spark.createDataFrame(rows, "kind string, cluster int, centre array<double>, silhouette double")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.text import INTEGER_PATTERN, DECIMAL_PATTERN, finite_double, java_trim, split_fields
+from kestrel.functions.text import DECIMAL_PATTERN, finite_double, java_trim, split_fields
 
 TEXT_LINES = T.StructType([T.StructField("value", T.StringType())])
 
@@ -97,13 +97,6 @@ def parse_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 _PAIR_PATTERN = r"^[0-9]+:" + DECIMAL_PATTERN[1:]
 
 
-def _strictly_increasing(arr: Column) -> Column:
-    return F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(arr) - 1, F.lit(1))),
-        lambda i: (F.size(arr) < 2) | (F.get(arr, i) > F.get(arr, i - 1)),
-    )
-
-
 def parse_vector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse LIBSVM ``label index:value ...`` lines.
 
@@ -111,36 +104,47 @@ def parse_vector_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     nor rejected.  Accepted rows: ``line_id, label, indices, values`` with
     1-based indices as written.  A bad label, index 0, repeated or falling
     indices, or a missing or non-numeric value rejects the line.
+
+    Each ``index:value`` item is parsed exactly once into a struct; the checks
+    then read those structs, and the increasing-index test compares the index
+    list with itself shifted by one, so the work per line is linear in its items.
     """
     trimmed = java_trim("line")
     items = F.filter(F.split(trimmed, " ", -1), lambda s: s != F.lit(""))
     staged = lines.select("line_id", "line", trimmed.alias("_t"), items.alias("_items")).where(
         (F.col("_t") != F.lit("")) & ~F.col("_t").startswith("#")
     )
-    pairs = F.slice(F.col("_items"), 2, F.greatest(F.size("_items") - 1, F.lit(0)))
-    staged = staged.select(
+    n_pairs = F.greatest(F.size("_items") - 1, F.lit(0))
+    parsed = staged.select(
         "line_id",
         "line",
         finite_double(F.get("_items", 0)).alias("label"),
-        pairs.alias("_pairs"),
-    ).select(
+        F.transform(
+            F.slice(F.col("_items"), 2, n_pairs),
+            lambda p: F.struct(
+                p.rlike(_PAIR_PATTERN).alias("ok"),
+                F.substring_index(p, ":", 1).try_cast("int").alias("i"),
+                F.substring_index(p, ":", -1).try_cast("double").alias("v"),
+            ),
+        ).alias("_kv"),
+    )
+    typed = parsed.select(
         "line_id",
         "line",
         "label",
-        F.forall("_pairs", lambda p: p.rlike(_PAIR_PATTERN)).alias("_well"),
-        F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int")).alias("indices"),
-        F.transform("_pairs", lambda p: finite_double(F.substring_index(p, ":", -1))).alias("values"),
+        F.forall("_kv", lambda x: x["ok"] & (x["i"] >= 1) & (F.abs(x["v"]) < F.lit(float("inf")))).alias("_items_ok"),
+        F.transform("_kv", lambda x: x["i"]).alias("indices"),
+        F.transform("_kv", lambda x: x["v"]).alias("values"),
     )
-    ok = (
-        F.col("label").isNotNull()
-        & F.col("_well")
-        & F.forall("indices", lambda i: i.isNotNull() & (i >= 1))
-        & F.forall("values", lambda v: v.isNotNull())
-        & _strictly_increasing(F.col("indices"))
+    m = F.size("indices")
+    increasing = F.forall(
+        F.zip_with(F.slice("indices", 1, F.greatest(m - 1, F.lit(0))), F.slice("indices", 2, F.greatest(m - 1, F.lit(0))), lambda a, b: b > a),
+        lambda ok: ok,
     )
-    ok = F.coalesce(ok, F.lit(False))
-    accepted = staged.where(ok).select("line_id", "label", "indices", "values")
-    rejected = staged.where(~ok).select("line_id", "line")
+    ok = F.coalesce(F.col("label").isNotNull() & F.col("_items_ok") & increasing, F.lit(False))
+    judged = typed.withColumn("_ok", ok)
+    accepted = judged.where("_ok").select("line_id", "label", "indices", "values")
+    rejected = judged.where(~F.col("_ok")).select("line_id", "line")
     return accepted, rejected
 
 
