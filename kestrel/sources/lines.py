@@ -152,3 +152,25 @@ def skipped_vector_lines(lines: DataFrame) -> DataFrame:
     """Blank and comment lines of a LIBSVM input."""
     trimmed = java_trim("line")
     return lines.where((trimmed == F.lit("")) | trimmed.startswith("#")).select("line_id", "line")
+
+
+def write_libsvm_lines(vectors: DataFrame, path: str) -> None:
+    """Write ``label, indices, values`` rows as LIBSVM text (``label i:v ...``, 1-based indices)."""
+    items = F.transform(
+        F.arrays_zip("indices", "values"), lambda e: F.concat(e["indices"].cast("string"), F.lit(":"), e["values"].cast("string"))
+    )
+    line = F.concat_ws(" ", F.col("label").cast("string"), F.array_join(items, " "))
+    write_text_lines(vectors.select(F.rtrim(line).alias("line")), path)
+
+
+def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """Scan clean LIBSVM files with Spark's reader: ``label double, features vector``.
+
+    The reader fails on malformed lines; raw feeds go through
+    ``parse_vector_lines`` first, and its accepted rows can be written back with
+    ``write_libsvm_lines``.
+    """
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", str(num_features))
+    return reader.load(path)

@@ -97,3 +97,23 @@ def test_text_round_trip_keeps_every_byte(spark):
     write_text_lines(df, path)
     back = sorted(r.line for r in read_text_lines(spark, path).collect())
     assert back == sorted(lines)
+
+
+def test_libsvm_round_trip_through_spark_reader(spark, small_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    from kestrel.sources.lines import read_libsvm, write_libsvm_lines
+    from kestrel.sources.tables import read_table
+
+    accepted, _ = parse_vector_lines(read_table(spark, small_dir, "vector_lines"))
+    path = f"{checkpoint_dir(spark)}/libsvm-{uuid.uuid4().hex}"
+    write_libsvm_lines(accepted, path)
+    width = max(max(r.indices or [0]) for r in accepted.collect())
+    back = read_libsvm(spark, path, width).select("label", vector_to_array("features").alias("dense")).collect()
+    expected = []
+    for r in accepted.collect():
+        dense = [0.0] * width
+        for i, v in zip(r.indices, r["values"]):
+            dense[i - 1] = v
+        expected.append((r.label, dense))
+    assert sorted((r.label, list(r.dense)) for r in back) == sorted(expected)
