@@ -6,7 +6,9 @@ rows are range-partitioned on the sort keys, sorted inside each partition and
 tagged with ``monotonically_increasing_id`` (partition index in the high bits,
 row index in the low bits).  The tagged result is checkpointed, so both passes
 over it see the same partitioning; the per-partition row counts, one row per
-partition, give each partition's offset.
+partition, give each partition's offset.  Partitions stay in range order and
+rows are sorted inside each one, so reading the result partition by partition
+delivers the rows in position order without another shuffle.
 
 Orderings are lists of sort-order columns, e.g. ``[F.col("name").asc_nulls_last(),
 F.col("price").desc_nulls_last(), F.col("swatch_id")]``; the caller ends the
@@ -52,6 +54,7 @@ def numbered_sort(df: DataFrame, order: list[Column], pos_col: str = "pos", part
         .join(F.broadcast(offsets), "_pid")
         .withColumn(pos_col, (F.col("_off") + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("long"))
         .drop("_pid", "_off", "_rid")
+        .sortWithinPartitions(pos_col)
     )
 
 

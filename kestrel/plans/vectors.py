@@ -74,8 +74,13 @@ def vector_kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(K, int(row["points"]), width, float(row["cost"]))], "k int, points long, width int, cost double")
 
 
-def vector_clusters_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows 'centre' (cluster 0 and 1 with their centre) and one 'silhouette' row."""
+def vector_clusters_silhouette(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows 'centre' (cluster 0 and 1 with their centre) and one 'silhouette' row.
+
+    Malformed lines are landed under ``out_dir`` (``rejects``) before the fit.
+    """
+    base = out_dir or work_path(spark, "vector_clusters")
+    write_table(parsed(spark, tables_dir)[1], f"{base}/rejects")
     pts, width = points(spark, tables_dir)
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
