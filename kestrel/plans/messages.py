@@ -74,7 +74,7 @@ def message_window_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.window_trends(messages)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- equivalent SQL
 # Token rule in SQL: Java-style split at single spaces (trailing empty tokens dropped).
 _TOKENS = """CASE WHEN value IS NULL THEN []::VARCHAR[]
             WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]

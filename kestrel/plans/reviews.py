@@ -141,7 +141,7 @@ def text_line_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | No
     return read_text_lines(spark, path)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- equivalent SQL
 # Java-style split at tabs (trailing empty fields dropped); label trimmed of characters up to U+0020.
 _FIELDS = r"""CASE WHEN line <> '' AND regexp_replace(line, '\t+$', '') = '' THEN []::VARCHAR[]
             ELSE string_split(regexp_replace(line, '\t+$', ''), chr(9)) END"""

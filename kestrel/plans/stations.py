@@ -47,7 +47,7 @@ def station_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.reading_counts(load_stations(spark, tables_dir))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- equivalent SQL
 # The band for target 15 and tolerance 1: 14.0 <= t <= 16.0, NaN and NULL excluded.
 _IN_BAND = "(m.temperature >= 14.0 AND m.temperature <= 16.0 AND NOT isnan(m.temperature))"
 

@@ -54,7 +54,7 @@ def swatch_sort_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_table(report, path, partition_by=["kind"], sort_within=["kind", "pos"])
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- equivalent SQL
 # Prices sort with -0.0 equal to 0.0: adding 0.0 turns -0.0 into 0.0.
 
 SORT_NAMES_SQL = """

@@ -93,7 +93,7 @@ def vector_clusters_silhouette(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.createDataFrame(rows, "kind string, cluster int, centre array<double>, silhouette double")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- equivalent SQL
 _DEC = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _VECTOR_ITEMS = rf"""trimmed AS (
   SELECT line_id, line, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM vector_lines),
