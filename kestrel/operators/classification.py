@@ -13,7 +13,7 @@ stopping after ``iterations`` steps or at the first step t >= 2 whose change
 has norm below ``tol * max(|w|, 1)``.  Each step is one distributed pass over
 the cached training rows: the current weights go out as a broadcast variable,
 every partition adds up its violating rows into a partial gradient (numpy
-over Arrow batches).  With few partitions the dense partials go straight to
+directly over Arrow record batches).  With few partitions the dense partials go straight to
 the driver in a single stage; with many, a grouped sum on the executors
 reduces them to at most ``buckets`` values first.  Nothing the driver holds
 grows with the number of rows.
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import Bucketizer, CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -92,31 +93,35 @@ def train_test_split(df: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED
 def _partition_gradients(weights_bc, num_features: int, dense: bool):
     """Per partition: the sum of ``y * x`` over rows with ``y * (w . x) < 1``.
 
-    Emitted either as one dense float64 blob per partition (few partitions,
-    summed by the driver) or as sparse ``(bucket, g)`` rows for a grouped sum.
+    Works on Arrow record batches directly (no pandas conversion).  Emitted
+    either as one dense float64 blob per partition (few partitions, summed by
+    the driver) or as sparse ``(bucket, g)`` rows for a grouped sum.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = weights_bc.value
         total = np.zeros(num_features)
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            lengths = batch["indices"].map(len).to_numpy()
+            indices = batch.column("indices")
+            lengths = indices.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             if lengths.sum() == 0:
                 continue
-            idx = np.concatenate(batch["indices"].to_numpy()).astype(np.int64)
-            val = np.concatenate(batch["values"].to_numpy()).astype(np.float64)
-            row = np.repeat(np.arange(len(batch)), lengths)
-            margin = np.bincount(row, weights=w[idx] * val, minlength=len(batch))
-            y = batch["y"].to_numpy(dtype=np.float64)
+            idx = indices.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            val = batch.column("values").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            row = np.repeat(np.arange(batch.num_rows), lengths)
+            margin = np.bincount(row, weights=w[idx] * val, minlength=batch.num_rows)
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
             coef = (y * ((y * margin) < 1.0))[row]
             total += np.bincount(idx, weights=coef * val, minlength=num_features)
         if dense:
-            yield pd.DataFrame({"g": [total.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"g": [total.tobytes()]}, schema=pa.schema([("g", pa.binary())]))
         else:
             nz = np.nonzero(total)[0]
-            yield pd.DataFrame({"bucket": nz.astype(np.int32), "g": total[nz]})
+            yield pa.RecordBatch.from_pydict(
+                {"bucket": nz.astype(np.int32), "g": total[nz]}, schema=pa.schema([("bucket", pa.int32()), ("g", pa.float64())])
+            )
 
     return run
 
@@ -161,10 +166,10 @@ def train_svm_sgd(
             bc = sc.broadcast(w)
             grad = np.zeros(num_features)
             if dense:
-                for r in data.mapInPandas(_partition_gradients(bc, num_features, True), "g binary").collect():
+                for r in data.mapInArrow(_partition_gradients(bc, num_features, True), "g binary").collect():
                     grad += np.frombuffer(r["g"], dtype=np.float64)
             else:
-                partials = data.mapInPandas(_partition_gradients(bc, num_features, False), "bucket int, g double")
+                partials = data.mapInArrow(_partition_gradients(bc, num_features, False), "bucket int, g double")
                 reduced = partials.groupBy("bucket").agg(F.sum("g").alias("g")).collect()
                 if reduced:
                     b = np.fromiter((r["bucket"] for r in reduced), dtype=np.int64, count=len(reduced))
