@@ -14,57 +14,70 @@ def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per message and token: ``msg_id, pos, token`` (Java-style split at single spaces)."""
     return trends.message_tokens(load_messages(spark, tables_dir))
 
 
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every mention (token starting with "@") over all messages: ``token, n``."""
     return trends.tag_counts(load_messages(spark, tables_dir), "mention")
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every hashtag (token starting with "#") over all messages: ``token, n``."""
     return trends.tag_counts(load_messages(spark, tables_dir), "hashtag")
 
 
 def top_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Hashtags whose count is among the ``k`` highest distinct counts, with a shared dense rank."""
     return trends.top_by_distinct_count(hashtag_counts(spark, tables_dir), k)
 
 
 def window_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message once per 6-second window (sliding every 2 seconds) that holds its time."""
     return trends.window_messages(load_messages(spark, tables_dir))
 
 
 def window_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
+    """The first ``rows`` messages (by arrival, i.e. ``msg_id``) of every busy window."""
     return trends.window_preview(load_messages(spark, tables_dir), rows)
 
 
 def window_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each mention per sliding window."""
     return trends.window_tag_counts(load_messages(spark, tables_dir), "mention")
 
 
 def window_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each hashtag per sliding window."""
     return trends.window_tag_counts(load_messages(spark, tables_dir), "hashtag")
 
 
 def window_top_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window with a hashtag: the top count, how many hashtags share it and one of them."""
     return trends.window_top_tag(window_hashtag_counts(spark, tables_dir))
 
 
 def window_token_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and tokens per window, from the first to the last busy window, idle ones as zero."""
     totals = trends.window_totals(load_messages(spark, tables_dir))
     return trends.fill_idle_windows(totals, ["messages", "total_tokens"])
 
 
 def window_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mention's and hashtag's share of all tokens of its window."""
     messages = load_messages(spark, tables_dir)
     counts = trends.window_tag_counts(messages, "tag")
     return trends.relative_frequency(counts, trends.window_totals(messages))
 
 
 def late_messages(spark: SparkSession, tables_dir: str, threshold_seconds: float = 10.0) -> DataFrame:
+    """Messages more than ``threshold_seconds`` behind the latest time stamp of earlier arrivals."""
     return lateness.late_messages(spread(read_table(spark, tables_dir, "posts")), threshold_seconds)
 
 
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that arrived more than once, with the copy count and whether the copies agree."""
     return trends.resent_messages(spread(read_table(spark, tables_dir, "posts")))
 
 

@@ -31,6 +31,7 @@ def parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed ``text<TAB>label`` lines as ``line_id, text, label``."""
     return parsed(spark, tables_dir)[0]
 
 
@@ -40,18 +41,22 @@ def review_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed review's tokens, as the classifier sees them."""
     return clf.review_tokens(parse_review_lines(spark, tables_dir))
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's label with its sparse hashed term counts (ascending buckets)."""
     return clf.labelled_features(parse_review_lines(spark, tables_dir), BUCKETS)
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long form of the features: ``line_id, bucket, tf``."""
     return clf.hashed_term_counts(labelled_features(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed review's split value and part ('train' below 0.6, else 'test')."""
     return clf.train_test_split(parse_review_lines(spark, tables_dir).select("line_id")).select("line_id", "u", "part")
 
 
@@ -65,6 +70,7 @@ def trained_weights(features: DataFrame):
 
 
 def svm_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sub-gradient SVM's weight for every bucket (0 for unused ones)."""
     weights = trained_weights(split_features(spark, tables_dir))
     return clf.weights_frame(spark, weights)
 
@@ -88,12 +94,14 @@ def _roc_row(spark: SparkSession, scored: DataFrame) -> DataFrame:
 
 
 def svm_roc_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of the held-out margins, with the class counts."""
     features = split_features(spark, tables_dir)
     scored = _scores(features, trained_weights(features))
     return _roc_row(spark, scored)
 
 
 def svm_roc_area_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
+    """ROC area from a curve down-sampled to at most ``bins`` thresholds."""
     features = split_features(spark, tables_dir)
     scored = _scores(features, trained_weights(features))
     area = clf.roc_area_binned(scored, bins=bins)
@@ -101,6 +109,7 @@ def svm_roc_area_binned(spark: SparkSession, tables_dir: str, bins: int = 1000)
 
 
 def linear_svc_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out reviews scored by a ``LinearSVC`` fit: margin and predicted class."""
     features = split_features(spark, tables_dir)
     return clf.linear_svc(features.where(F.col("part") == "train"), features.where(F.col("part") == "test"))
 

@@ -16,34 +16,42 @@ def load_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_band_report(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
+    """Readings within ``tol`` of ``target`` over all stations, with the report line."""
     return readings.band_report(load_stations(spark, tables_dir), target, tol)
 
 
 def station_readings_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per nested reading: ``station_id, city, pos, temperature, time``."""
     return readings.readings_flat(load_stations(spark, tables_dir))
 
 
 def station_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's temperatures in recorded order (hours dropped)."""
     return readings.station_temperatures(load_stations(spark, tables_dir))
 
 
 def band_readings(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
+    """Every reading within the band, with its station and position."""
     return readings.band_readings(load_stations(spark, tables_dir), target, tol)
 
 
 def band_values_by_station(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
+    """Per station, the in-band temperatures in recorded order (empty, never null)."""
     return readings.band_values_by_station(load_stations(spark, tables_dir), target, tol)
 
 
 def band_counts_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching readings for each target from -10.0 to 35.0 in steps of 0.5 (91 rows)."""
     return readings.band_counts_by_target(load_stations(spark, tables_dir), -10.0, 35.0, 0.5, TOLERANCE)
 
 
 def band_counts_by_city(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
+    """Per city exactly as stored: its stations and its in-band readings."""
     return readings.band_counts_by_city(load_stations(spark, tables_dir), target, tol)
 
 
 def station_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per station: 0 for an empty list, null for a missing one."""
     return readings.reading_counts(load_stations(spark, tables_dir))
 
 

@@ -16,11 +16,13 @@ def load_swatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All swatches by name (code-point order, nulls first, then id), numbered 1..n."""
     df = load_swatches(spark, tables_dir).select("swatch_id", "name")
     return numbered_sort(df, [F.col("name").asc_nulls_first(), F.col("swatch_id")]).select("pos", "swatch_id", "name")
 
 
 def sort_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All swatches by price (nulls first, -0.0 equal to 0.0, NaN last, then id), numbered 1..n."""
     df = load_swatches(spark, tables_dir).select("swatch_id", "price")
     return numbered_sort(df, [F.col("price").asc_nulls_first(), F.col("swatch_id")]).select("pos", "swatch_id", "price")
 

@@ -29,10 +29,12 @@ def parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed LIBSVM lines as ``line_id, label, indices, values``."""
     return parsed(spark, tables_dir)[0]
 
 
 def vector_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Malformed LIBSVM lines, landed unchanged as their own table."""
     return write_table(parsed(spark, tables_dir)[1], out_dir or work_path(spark, "vector_line_rejects"))
 
 
@@ -58,11 +60,13 @@ def fit(pts: DataFrame) -> clustering.Clustering:
 
 
 def vector_point_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed vector with its cluster (0 holds the smallest line id)."""
     pts, _ = points(spark, tables_dir)
     return fit(pts).assigned.select("line_id", "cluster", "label")
 
 
 def vector_kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: k, points, width and the within-cluster sum of squared distances."""
     pts, width = points(spark, tables_dir)
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
