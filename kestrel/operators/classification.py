@@ -256,7 +256,10 @@ def roc_area_binned(scored: DataFrame, score: str = "margin", label: str = "labe
     cuts = sorted(set(scored.approxQuantile(score, probs, 1.0 / (4 * bins)))) if probs else []
     inner = [c for c in cuts if c not in (float("-inf"), float("inf"))]
     per = _score_counts(scored, score, label).where(~F.isnan("score"))
-    binned = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score", outputCol="bin").transform(per)
+    if inner:
+        binned = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score", outputCol="bin").transform(per)
+    else:
+        binned = per.withColumn("bin", F.lit(0.0))
     counts = binned.groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).collect()
     counts.sort(key=lambda r: -r["bin"])
     p = sum(r["pos"] for r in counts)

@@ -21,6 +21,8 @@ def quantile_blocks(df: DataFrame, key: str, blocks: int) -> DataFrame:
     probs = [i / blocks for i in range(1, blocks)]
     cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * blocks)))) if probs else []
     inner = [c for c in cuts if c not in (float("-inf"), float("inf"))]
+    if not inner:
+        return df.withColumn("block", F.lit(0))
     splits = [float("-inf"), *inner, float("inf")]
     with_d = df.withColumn("_key_d", F.col(key).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_block", handleInvalid="keep")

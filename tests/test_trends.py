@@ -80,3 +80,9 @@ def test_preview_ranks_by_arrival(spark):
     rows = [(i, 0, f"m{i}") for i in range(15, 0, -1)]
     got = trends.window_preview(feed(spark, rows), 10).where(F.col("window_start") == F.lit(T0)).orderBy("rank").collect()
     assert [r.msg_id for r in got] == list(range(1, 11))
+
+
+def test_late_messages_of_tiny_and_empty_inputs(spark):
+    assert lateness.late_messages(feed(spark, []), 10.0).count() == 0
+    one = feed(spark, [(1, 100, "a"), (2, 50, "b")])
+    assert [(r.msg_id, r.lag) for r in lateness.late_messages(one, 10.0).collect()] == [(2, 50.0)]
