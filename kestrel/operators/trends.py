@@ -168,6 +168,38 @@ def window_preview(messages: DataFrame, rows: int = 10, length: str = WINDOW_LEN
     )
 
 
+def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Each tag's count and share of all tokens per window, from a single pass over the messages.
+
+    Every message contributes one entry per tag it holds and one entry with a
+    null token carrying its total token count; one aggregate adds them up per
+    window and token, and a window function over each window's rows attaches
+    the total to its tags.  The feed is scanned and de-duplicated once.
+    """
+    toks = tokens("value")
+    entry = "struct<token:string,n:bigint>"
+    total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size(toks).cast("long").alias("n"))).cast(f"array<{entry}>")
+    tags = F.transform(
+        F.filter(toks, lambda t: is_mention(t) | is_hashtag(t)),
+        lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("n")),
+    ).cast(f"array<{entry}>")
+    rows = messages.select("ts", F.explode(F.concat(total, tags)).alias("_e")).select("ts", "_e.token", "_e.n")
+    summed = with_windows(rows, length, slide).groupBy("window_start", "window_end", "token").agg(F.sum("n").alias("n"))
+    per_window = Window.partitionBy("window_start")
+    return (
+        summed.withColumn("total_tokens", F.max(F.when(F.col("token").isNull(), F.col("n"))).over(per_window))
+        .where(F.col("token").isNotNull())
+        .select(
+            "window_start",
+            "window_end",
+            "token",
+            F.col("n").cast("long").alias("n"),
+            F.col("total_tokens").cast("long").alias("total_tokens"),
+            (F.col("n") / F.col("total_tokens")).alias("share"),
+        )
+    )
+
+
 def relative_frequency(window_counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Each tag's share of all tokens of its window."""
     return window_counts.join(totals.select("window_start", "total_tokens"), "window_start").select(

@@ -66,9 +66,7 @@ def window_token_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mention's and hashtag's share of all tokens of its window."""
-    messages = load_messages(spark, tables_dir)
-    counts = trends.window_tag_counts(messages, "tag")
-    return trends.relative_frequency(counts, trends.window_totals(messages))
+    return trends.window_tag_shares(load_messages(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str, threshold_seconds: float = 10.0) -> DataFrame:
