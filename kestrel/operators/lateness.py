@@ -4,8 +4,8 @@ Arrival order is ``msg_id`` order.  A message is late when its ``ts`` is more
 than ``threshold`` seconds below the largest ``ts`` of all messages with a
 smaller id.  The running maximum is an exclusive prefix maximum computed block
 by block (see ``kestrel.operators.prefix``), so no step pulls the feed into one
-task.  Copies of a message share id and time stamp; the strictly-smaller-id
-frame ignores them, and the few late rows are de-duplicated at the end.
+task.  Copies of a message (same id and time stamp) are collapsed by a map-side
+distinct before the blocks are cut, so a hugely re-sent id cannot crowd a block.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ def late_messages(posts: DataFrame, threshold_seconds: float = 10.0, blocks: int
     """Late messages: ``msg_id, ts, lag`` with lag in seconds behind the earlier maximum."""
     spark = posts.sparkSession
     n_blocks = blocks or max(8, 4 * spark.sparkContext.defaultParallelism)
-    with_prior = prior_max(posts.select("msg_id", "ts"), "msg_id", "ts", n_blocks)
+    # Copies collapse map-side first, so a message re-sent a huge number of times
+    # cannot crowd one block (equal ids always share a block).
+    ids = posts.select("msg_id", "ts").distinct()
+    with_prior = prior_max(ids, "msg_id", "ts", n_blocks)
     lag_us = F.unix_micros("prior") - F.unix_micros("ts")
     return (
         with_prior.where(lag_us > F.lit(int(threshold_seconds * 1_000_000)))

@@ -215,14 +215,14 @@ def relative_frequency(window_counts: DataFrame, totals: DataFrame) -> DataFrame
 def resent_messages(posts: DataFrame) -> DataFrame:
     """Ids held by two or more rows, with the copy count and whether all copies agree.
 
-    Two hash aggregates over one shuffle: rows are first counted per distinct ``(msg_id, ts,
+    Two hash aggregates: rows are first counted per distinct ``(msg_id, ts,
     value)`` variant (null values group together, so null agrees with null),
     then per id the variants and copies are added up; an id agrees when it has
     a single variant.
     """
-    # Copies are rare, so combining before the shuffle saves little; partitioning on
-    # msg_id once lets both aggregates run on the same shuffle.
-    variants = posts.repartition("msg_id").groupBy("msg_id", "ts", "value").agg(F.count(F.lit(1)).alias("_copies"))
+    # The first aggregate combines identical copies inside each task before any
+    # shuffle, so an id re-sent a huge number of times costs one row per task.
+    variants = posts.groupBy("msg_id", "ts", "value").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         variants.groupBy("msg_id")
         .agg(F.sum("_copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("_variants"))

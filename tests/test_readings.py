@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import readings
 from kestrel.sources.tables import STATIONS, read_table
 
+# Made-up demo stations with four readings each.
 DEMO = [
     (1, "Limerick", [(9.5, 10), (11.5, 14), (16.0, 18), (3.0, 21)]),
     (2, "Dingle", [(14.0, 9), (31.5, 13), (22.0, 18), (16.0, 21)]),

@@ -39,6 +39,7 @@ def test_tags_are_exact_prefix_tests(spark):
     assert [(r.t, r.m, r.h) for r in got] == [("@", True, False), ("#", False, True), ("a@b", False, False), ("#Aurora,", False, True)]
 
 
+# Made-up number strings, deliberately including malformed ones.
 @pytest.mark.parametrize(
     "text, expected",
     [

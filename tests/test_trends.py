@@ -86,3 +86,13 @@ def test_late_messages_of_tiny_and_empty_inputs(spark):
     assert lateness.late_messages(feed(spark, []), 10.0).count() == 0
     one = feed(spark, [(1, 100, "a"), (2, 50, "b")])
     assert [(r.msg_id, r.lag) for r in lateness.late_messages(one, 10.0).collect()] == [(2, 50.0)]
+
+
+def test_a_message_resent_thousands_of_times_counts_once(spark):
+    # Made-up feed: message 2 arrives 3,000 times among ordinary ones.
+    rows = [(1, 0, "@a #x"), *[(2, 1, "@b #x #y")] * 3000, (3, 30, "@c #y"), (4, 5, "@d")]
+    df = feed(spark, rows).repartition(4)
+    msgs = trends.distinct_messages(df)
+    assert {r.token: r.n for r in trends.tag_counts(msgs, "hashtag").collect()} == {"#x": 2, "#y": 2}
+    assert [(r.msg_id, r.copies, r.same) for r in trends.resent_messages(df).collect()] == [(2, 3000, True)]
+    assert [(r.msg_id, r.lag) for r in lateness.late_messages(df, 10.0, blocks=3).collect()] == [(4, 25.0)]
