@@ -108,23 +108,46 @@ def window_totals(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str =
     )
 
 
+def window_start_bounds(df: DataFrame, slide_seconds: int = 2, length_seconds: int = 6) -> tuple[int, int] | None:
+    """Epoch seconds of the first and last window start holding any ``ts`` of ``df``.
+
+    A column-pruned min/max of ``ts``: copies share time stamps, so the raw
+    table gives the same bounds as its de-duplicated messages.
+    """
+    row = df.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    slide_us = slide_seconds * 1_000_000
+    first = (row["lo"] // slide_us) * slide_seconds - (length_seconds - slide_seconds)
+    last = (row["hi"] // slide_us) * slide_seconds
+    return int(first), int(last)
+
+
 def fill_idle_windows(
-    busy: DataFrame, zero_cols: list[str], keep_cols: list[str] | None = None, slide_seconds: int = 2, length_seconds: int = 6
+    busy: DataFrame,
+    zero_cols: list[str],
+    keep_cols: list[str] | None = None,
+    slide_seconds: int = 2,
+    length_seconds: int = 6,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add a row for every idle window between the first and the last busy one.
 
     ``zero_cols`` become 0 in idle windows, ``keep_cols`` stay null.  Only the
-    two bounds reach the driver; the window grid itself is a distributed
-    ``range`` joined back on its start.
+    two bounds reach the driver (pass them in when they are known more cheaply
+    than from ``busy``); the window grid itself is a distributed ``range``
+    joined back on its start.
     """
     spark = busy.sparkSession
     keep_cols = keep_cols or []
-    bounds = busy.agg(
-        F.min(F.unix_seconds("window_start")).alias("lo"), F.max(F.unix_seconds("window_start")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        row = busy.agg(
+            F.min(F.unix_seconds("window_start")).alias("lo"), F.max(F.unix_seconds("window_start")).alias("hi")
+        ).first()
+        bounds = None if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+    if bounds is None:
         return busy.select("window_start", "window_end", *zero_cols, *keep_cols)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = bounds
     grid = spark.range(lo // slide_seconds, hi // slide_seconds + 1).select(
         F.timestamp_seconds(F.col("id") * slide_seconds).alias("window_start")
     )
@@ -168,14 +191,8 @@ def window_preview(messages: DataFrame, rows: int = 10, length: str = WINDOW_LEN
     )
 
 
-def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Each tag's count and share of all tokens per window, from a single pass over the messages.
-
-    Every message contributes one entry per tag it holds and one entry with a
-    null token carrying its total token count; one aggregate adds them up per
-    window and token, and a window function over each window's rows attaches
-    the total to its tags.  The feed is scanned and de-duplicated once.
-    """
+def _window_entries(messages: DataFrame, length: str, slide: str) -> DataFrame:
+    """Per window and token: tag occurrences, plus a null-token row holding the window's token total."""
     toks = tokens("value")
     entry = "struct<token:string,n:bigint>"
     total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size(toks).cast("long").alias("n"))).cast(f"array<{entry}>")
@@ -184,7 +201,18 @@ def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: s
         lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("n")),
     ).cast(f"array<{entry}>")
     rows = messages.select("ts", F.explode(F.concat(total, tags)).alias("_e")).select("ts", "_e.token", "_e.n")
-    summed = with_windows(rows, length, slide).groupBy("window_start", "window_end", "token").agg(F.sum("n").alias("n"))
+    return with_windows(rows, length, slide).groupBy("window_start", "window_end", "token").agg(F.sum("n").alias("n"))
+
+
+def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Each tag's count and share of all tokens per window, from a single pass over the messages.
+
+    Every message contributes one entry per tag it holds and one entry with a
+    null token carrying its total token count; one aggregate adds them up per
+    window and token, and a window function over each window's rows attaches
+    the total to its tags.  The feed is scanned and de-duplicated once.
+    """
+    summed = _window_entries(messages, length, slide)
     per_window = Window.partitionBy("window_start")
     return (
         summed.withColumn("total_tokens", F.max(F.when(F.col("token").isNull(), F.col("n"))).over(per_window))
@@ -231,13 +259,26 @@ def resent_messages(posts: DataFrame) -> DataFrame:
     )
 
 
-def window_trends(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Per window, idle ones included: all tokens, distinct mentions and hashtags, the top hashtag."""
-    totals = window_totals(messages, length, slide)
-    counts = window_tag_counts(messages, "tag", length, slide)
-    kinds = counts.groupBy("window_start").agg(
-        F.count_if(is_mention("token")).alias("mentions"), F.count_if(is_hashtag("token")).alias("hashtags")
+def window_trends(
+    messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE, bounds: tuple[int, int] | None = None
+) -> DataFrame:
+    """Per window, idle ones included: all tokens, distinct mentions and hashtags, the top hashtag.
+
+    One pass: per window and token the same entries as ``window_tag_shares``
+    (tags, plus a null-token entry carrying each message's token count) are
+    summed; a window function over each window finds the top hashtag count,
+    and a final aggregate on the same partitioning folds every window into
+    one row.  Ties for the top hashtag go to the smallest token.
+    """
+    summed = _window_entries(messages, length, slide)
+    per_window = Window.partitionBy("window_start")
+    hashtag = is_hashtag("token")
+    ranked = summed.withColumn("_top", F.max(F.when(hashtag, F.col("n"))).over(per_window))
+    busy = ranked.groupBy("window_start", "window_end").agg(
+        F.max(F.when(F.col("token").isNull(), F.col("n"))).alias("total_tokens"),
+        F.count_if(is_mention("token")).alias("mentions"),
+        F.count_if(hashtag).alias("hashtags"),
+        F.min(F.when(hashtag & (F.col("n") == F.col("_top")), F.col("token"))).alias("top_hashtag"),
+        F.max("_top").cast("long").alias("top_count"),
     )
-    top = window_top_tag(counts.where(is_hashtag("token"))).select("window_start", "top_hashtag", "top_count")
-    busy = totals.join(kinds, "window_start", "left").join(top, "window_start", "left")
-    return fill_idle_windows(busy, ["total_tokens", "mentions", "hashtags"], ["top_hashtag", "top_count"])
+    return fill_idle_windows(busy, ["total_tokens", "mentions", "hashtags"], ["top_hashtag", "top_count"], bounds=bounds)

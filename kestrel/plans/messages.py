@@ -60,8 +60,9 @@ def window_top_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_token_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and tokens per window, from the first to the last busy window, idle ones as zero."""
+    posts = read_table(spark, tables_dir, "posts")
     totals = trends.window_totals(load_messages(spark, tables_dir))
-    return trends.fill_idle_windows(totals, ["messages", "total_tokens"])
+    return trends.fill_idle_windows(totals, ["messages", "total_tokens"], bounds=trends.window_start_bounds(posts))
 
 
 def window_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +82,8 @@ def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_window_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window from the first to the last busy one: totals, distinct tags, top hashtag."""
-    messages = load_messages(spark, tables_dir)
-    return trends.window_trends(messages)
+    posts = read_table(spark, tables_dir, "posts")
+    return trends.window_trends(load_messages(spark, tables_dir), bounds=trends.window_start_bounds(posts))
 
 
 # ----------------------------------------------------------------------------- equivalent SQL
