@@ -91,7 +91,7 @@ FROM stations
 
 BAND_COUNTS_BY_TARGET_SQL = f"""
 WITH {_FLAT},
-targets AS (SELECT -10.0 + i * 0.5 AS target FROM range(91) t(i)),
+targets AS (SELECT CAST(-10.0 + i * 0.5 AS DOUBLE) AS target FROM range(91) t(i)),
 hits AS (SELECT t.target, count(*) AS matched FROM targets t JOIN flat ON
            m.temperature >= t.target - 1.0 AND m.temperature <= t.target + 1.0 AND NOT isnan(m.temperature)
          GROUP BY t.target)
