@@ -6,10 +6,10 @@ and count once).  Windows are ``length`` long and start at every multiple of
 three windows.  All functions accept batch DataFrames; the per-window ones are
 also used on each micro-batch of the streaming pipeline.
 
-Plan shape: the de-duplication is one shuffle on ``msg_id`` (after a map-side
-partial de-duplication), and every count is a partial plus final hash
-aggregate, so a hot tag or a hot sender is combined inside each task before
-anything crosses the network.
+Plan shape: the de-duplication is one hash shuffle after a map-side partial
+de-duplication, and every count is a partial plus final hash aggregate, so a
+hot tag, a hot sender or a much re-sent message is combined inside each task
+before anything crosses the network.
 """
 
 from __future__ import annotations
