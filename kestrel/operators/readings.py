@@ -52,6 +52,16 @@ def band_readings(stations: DataFrame, target: float = DEFAULT_TARGET, tol: floa
     )
 
 
+def band_filter_flat(flat: DataFrame, target: float = DEFAULT_TARGET, tol: float = DEFAULT_TOLERANCE, column: str = "temperature") -> DataFrame:
+    """Band filter over an already flat readings table.
+
+    Written as plain comparisons on a column, so on a Parquet table it reaches
+    the scan as pushed filters and row groups outside the band are skipped.
+    """
+    x = F.col(column)
+    return flat.where((x >= F.lit(target - tol)) & (x <= F.lit(target + tol)) & ~F.isnan(x))
+
+
 def band_values_by_station(stations: DataFrame, target: float = DEFAULT_TARGET, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
     kept = F.filter(F.coalesce("measurements", _empty_like_measurements()), _band(target, tol))
     return stations.select("station_id", F.transform(kept, lambda m: m["temperature"]).alias("matches"))
