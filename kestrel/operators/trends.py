@@ -161,18 +161,18 @@ def fill_idle_windows(
 
 
 def window_top_tag(window_counts: DataFrame) -> DataFrame:
-    """Per window: the highest count of one tag, how many tags share it and one of them."""
-    per_window = Window.partitionBy("window_start")
-    return (
-        window_counts.withColumn("_top", F.max("n").over(per_window))
-        .where(F.col("n") == F.col("_top"))
-        .groupBy("window_start", "window_end")
-        .agg(
-            F.min("token").alias("top_hashtag"),
-            F.first("_top").alias("top_count"),
-            F.count(F.lit(1)).alias("tied"),
-        )
-        .select("window_start", "window_end", "top_hashtag", F.col("top_count").cast("long"), "tied")
+    """Per window: the highest count of one tag, how many tags share it and one of them.
+
+    The top count is a partial + final aggregate per window, joined back to
+    the counts; a burst window is thus combined inside each task first rather
+    than sorted in one.
+    """
+    tops = window_counts.groupBy("window_start").agg(F.max("n").alias("top_count"))
+    hits = window_counts.join(tops, "window_start").where(F.col("n") == F.col("top_count"))
+    return hits.groupBy("window_start", "window_end").agg(
+        F.min("token").alias("top_hashtag"),
+        F.max("top_count").cast("long").alias("top_count"),
+        F.count(F.lit(1)).alias("tied"),
     )
 
 
@@ -209,14 +209,14 @@ def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: s
 
     Every message contributes one entry per tag it holds and one entry with a
     null token carrying its total token count; one aggregate adds them up per
-    window and token, and a window function over each window's rows attaches
-    the total to its tags.  The feed is scanned and de-duplicated once.
+    window and token, and the per-window totals (one row per window) are
+    joined back to the tags.  The feed is scanned and de-duplicated once.
     """
     summed = _window_entries(messages, length, slide)
-    per_window = Window.partitionBy("window_start")
+    totals = summed.where(F.col("token").isNull()).select("window_start", F.col("n").alias("total_tokens"))
     return (
-        summed.withColumn("total_tokens", F.max(F.when(F.col("token").isNull(), F.col("n"))).over(per_window))
-        .where(F.col("token").isNotNull())
+        summed.where(F.col("token").isNotNull())
+        .join(totals, "window_start")
         .select(
             "window_start",
             "window_end",
@@ -264,21 +264,19 @@ def window_trends(
 ) -> DataFrame:
     """Per window, idle ones included: all tokens, distinct mentions and hashtags, the top hashtag.
 
-    One pass: per window and token the same entries as ``window_tag_shares``
-    (tags, plus a null-token entry carrying each message's token count) are
-    summed; a window function over each window finds the top hashtag count,
-    and a final aggregate on the same partitioning folds every window into
-    one row.  Ties for the top hashtag go to the smallest token.
+    One pass over the feed: per window and token the same entries as
+    ``window_tag_shares`` (tags, plus a null-token entry carrying each
+    message's token count) are summed; per-window aggregates then give the
+    totals and the top hashtag.  Ties for the top hashtag go to the smallest
+    token.
     """
     summed = _window_entries(messages, length, slide)
-    per_window = Window.partitionBy("window_start")
     hashtag = is_hashtag("token")
-    ranked = summed.withColumn("_top", F.max(F.when(hashtag, F.col("n"))).over(per_window))
-    busy = ranked.groupBy("window_start", "window_end").agg(
+    busy = summed.groupBy("window_start", "window_end").agg(
         F.max(F.when(F.col("token").isNull(), F.col("n"))).alias("total_tokens"),
         F.count_if(is_mention("token")).alias("mentions"),
         F.count_if(hashtag).alias("hashtags"),
-        F.min(F.when(hashtag & (F.col("n") == F.col("_top")), F.col("token"))).alias("top_hashtag"),
-        F.max("_top").cast("long").alias("top_count"),
     )
-    return fill_idle_windows(busy, ["total_tokens", "mentions", "hashtags"], ["top_hashtag", "top_count"], bounds=bounds)
+    top = window_top_tag(summed.where(hashtag)).select("window_start", "top_hashtag", "top_count")
+    joined = busy.join(top, "window_start", "left")
+    return fill_idle_windows(joined, ["total_tokens", "mentions", "hashtags"], ["top_hashtag", "top_count"], bounds=bounds)
