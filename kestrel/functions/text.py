@@ -14,12 +14,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (absolute end of input): in Java regex "$" also matches before a
+# final line terminator, which would let "12.5\n" pass or strip separators before a "\r".
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A decimal integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters removed by a Java-style trim: everything up to and including U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +38,7 @@ def split_fields(text: Column | str, sep: str) -> Column:
         raise ValueError("separator must be one character")
     text = _col(text)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(text, f"{esc}+$", "")
+    stripped = F.regexp_replace(text, f"{esc}+\\z", "")
     empty = F.array().cast("array<string>")
     return (
         F.when(text.isNull(), empty)

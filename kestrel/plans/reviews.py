@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import split_fields
 from kestrel.operators import classification as clf
 from kestrel.session import work_path
 from kestrel.sinks.files import write_table
@@ -126,7 +127,7 @@ def review_sentiment_svm(spark: SparkSession, tables_dir: str, out_dir: str | No
     accepted, rejected = parse_lines(lines)
     with_reason = rejected.withColumn(
         "reason",
-        F.when(F.size(F.split(F.regexp_replace("line", "\t+$", ""), "\t", -1)) < 2, F.lit("fields")).otherwise(F.lit("label")),
+        F.when(F.size(split_fields("line", "\t")) < 2, F.lit("fields")).otherwise(F.lit("label")),
     )
     rejects = write_table(with_reason, f"{base}/rejects")
     features = clf.train_test_split(clf.labelled_features(accepted, BUCKETS)).drop("u").persist()

@@ -76,3 +76,11 @@ def test_split_value_is_md5_prefix(spark):
     for key in (1, 42, 123456789):
         expected = int(hashlib.md5(f"123:{key}".encode()).hexdigest()[:8], 16) / 2**32
         assert one(spark, split_value(F.col("v"), 123), key, "v long") == pytest.approx(expected, abs=1e-15)
+
+
+def test_trailing_separators_before_a_line_end_are_kept(spark):
+    # In Java regex "$" also matches before a final line terminator; the rules must not.
+    assert one(spark, tokens(F.col("v")), "a \r") == ["a", "\r"]
+    assert one(spark, split_fields(F.col("v"), ","), ",\r") == ["", "\r"]
+    assert one(spark, split_fields(F.col("v"), "\t"), "x\t\n") == ["x", "\n"]
+    assert one(spark, finite_double(F.col("v")), "12.5\n") is None
