@@ -50,3 +50,36 @@ def test_numbered_sort_is_an_ordered_permutation(spark, values, parts):
         return (1, v + 0.0, i)
 
     assert [r.id for r in rows] == [i for i, _ in sorted(enumerate(values), key=key)]
+
+
+def geo_model(line: str):
+    """Plain-Python acceptance rule for ``flag,text,x,y`` lines."""
+    import math
+    import re
+
+    fields = java_split(line, ",") if line != "" else [""]
+    if len(fields) < 4:
+        return ("reject", "fields")
+    out = []
+    for f in fields[2:4]:
+        s = f.strip("".join(chr(c) for c in range(0x21)))
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", s) or not math.isfinite(float(s)):
+            return ("reject", "number")
+        out.append(float(s))
+    return ("accept", fields[0], fields[1], out[0], out[1])
+
+
+PIECES = st.sampled_from(["1", "0", "11", " ", "\t", "\r", ",", "-", "+", ".", "5", "e", "E", "12.5", "NaN", "x", "1e999", "3"])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=1, max_size=50))
+def test_geo_parser_matches_the_rule(spark, lines):
+    from kestrel.sources.lines import parse_geo_lines
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    accepted, rejected = parse_geo_lines(df)
+    got = {r.line_id: ("accept", r.flag, r.text, r.x, r.y) for r in accepted.collect()}
+    got.update({r.line_id: ("reject", r.reason) for r in rejected.collect()})
+    for i, line in enumerate(lines):
+        assert got[i] == geo_model(line), repr(line)
