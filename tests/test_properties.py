@@ -83,3 +83,70 @@ def test_geo_parser_matches_the_rule(spark, lines):
     got.update({r.line_id: ("reject", r.reason) for r in rejected.collect()})
     for i, line in enumerate(lines):
         assert got[i] == geo_model(line), repr(line)
+
+
+def libsvm_model(line: str):
+    """Plain-Python rule for LIBSVM lines: skip, reject, or accept with parsed items."""
+    import math
+    import re
+
+    dec = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+    t = line.strip("".join(chr(c) for c in range(0x21)))
+    if t == "" or t.startswith("#"):
+        return ("skip",)
+    items = [x for x in t.split(" ") if x != ""]
+    if not re.fullmatch(dec, items[0]) or not math.isfinite(float(items[0])):
+        return ("reject",)
+    idx, val = [], []
+    for item in items[1:]:
+        m = re.fullmatch(r"([0-9]+):(" + dec + ")", item)
+        if not m or int(m.group(1)) < 1 or int(m.group(1)) > 2**31 - 1 or not math.isfinite(float(m.group(2))):
+            return ("reject",)
+        idx.append(int(m.group(1)))
+        val.append(float(m.group(2)))
+    if any(b <= a for a, b in zip(idx, idx[1:])):
+        return ("reject",)
+    return ("accept", float(items[0]), idx, val)
+
+
+VEC_PIECES = st.sampled_from(["1", "0", "+1", "2", " ", "  ", "\t", ":", "3:1.5", "2:4", "1:2", "0:1", "nan", "#", "yes", "5:", "1e999", "\r"])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(VEC_PIECES, max_size=8).map("".join), min_size=1, max_size=50))
+def test_libsvm_parser_matches_the_rule(spark, lines):
+    from kestrel.sources.lines import parse_vector_lines, skipped_vector_lines
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    accepted, rejected = parse_vector_lines(df)
+    got = {r.line_id: ("accept", r.label, r.indices, r["values"]) for r in accepted.collect()}
+    got.update({r.line_id: ("reject",) for r in rejected.collect()})
+    got.update({r.line_id: ("skip",) for r in skipped_vector_lines(df).collect()})
+    for i, line in enumerate(lines):
+        assert got[i] == libsvm_model(line), repr(line)
+
+
+def review_model(line: str):
+    fields = java_split(line, "\t") if line != "" else [""]
+    if len(fields) < 2:
+        return ("reject",)
+    label = fields[1].strip("".join(chr(c) for c in range(0x21)))
+    if label not in ("0", "1"):
+        return ("reject",)
+    return ("accept", fields[0], int(label))
+
+
+REVIEW_PIECES = st.sampled_from(["good", " ", "\t", "\r", "0", "1", "2", "-1", "pos", "é", "\U0001F600", "a b"])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(REVIEW_PIECES, max_size=8).map("".join), min_size=1, max_size=50))
+def test_review_parser_matches_the_rule(spark, lines):
+    from kestrel.sources.lines import parse_review_lines
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    accepted, rejected = parse_review_lines(df)
+    got = {r.line_id: ("accept", r.text, r.label) for r in accepted.collect()}
+    got.update({r.line_id: ("reject",) for r in rejected.collect()})
+    for i, line in enumerate(lines):
+        assert got[i] == review_model(line), repr(line)
