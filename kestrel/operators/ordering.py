@@ -36,10 +36,11 @@ def numbered_sort(df: DataFrame, order: list[Column], pos_col: str = "pos", part
     """Sort ``df`` by ``order`` and add ``pos_col``, the 1-based position in that order."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range exchange can be coalesced by adaptive
+    # execution; coalescing merges adjacent ranges, so the global order holds.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
