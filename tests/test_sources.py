@@ -117,3 +117,13 @@ def test_libsvm_round_trip_through_spark_reader(spark, small_dir):
             dense[i - 1] = v
         expected.append((r.label, dense))
     assert sorted((r.label, list(r.dense)) for r in back) == sorted(expected)
+
+
+def test_socket_reader_shape_without_connecting(spark):
+    from kestrel.sources.socket import read_socket_lines, socket_feed
+
+    # Building the streaming frame opens no connection; Spark connects only when a query starts.
+    lines = read_socket_lines(spark, "localhost", 9999)
+    assert lines.isStreaming
+    assert [(f.name, f.dataType.simpleString()) for f in lines.schema.fields] == [("value", "string"), ("received_at", "timestamp")]
+    assert socket_feed(spark, "localhost", 9999).columns == ["ts", "value"]
