@@ -215,7 +215,6 @@ def language_udf(spark: SparkSession, counts: dict[str, tuple]):
             [pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"]
         )
 
-    predict.__annotations__ = {"texts": pa.Array, "lettered": pa.Array, "return": pa.Array}
     call = F.arrow_udf(predict, "lang_pred string, score double")
     return lambda text: call(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 

@@ -40,7 +40,7 @@ def _lower_table() -> np.ndarray:
 
 #: A-Z to a-z; all other bytes stay.
 LOWER = _lower_table()
-_BYTE_VALUES = mix(LOWER.astype(np.uint64) + np.uint64(1))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 #: Space and the control characters from tab to carriage return.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -110,8 +110,8 @@ def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def words_of(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """All maximal runs of non-separator bytes, hashed with A-Z read as a-z.
+def words_of(column: pa.Array, separators: np.ndarray = WHITE_SPACE, keep_case: bool = False) -> Words:
+    """All maximal runs of non-separator bytes, hashed with A-Z read as a-z unless ``keep_case``.
 
     A word's hash is a polynomial of its bytes, taken from prefix sums over the
     whole slice, so the cost depends on the bytes and not on the number of words.
@@ -127,7 +127,8 @@ def words_of(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
+    values = _BYTE_VALUES if keep_case else _BYTE_VALUES[LOWER]
+    np.cumsum(values[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
     return Words(_span_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, sums)
 
 

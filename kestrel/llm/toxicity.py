@@ -191,7 +191,6 @@ def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
                 out[a + row] = {"terms": term.tolist(), "weights": weight.tolist()}
         return pa.array(out, pa.struct([("terms", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64()))]))
 
-    vectors.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     rows = examples.select(
         "doc_id", "toxic", F.arrow_udf(vectors, "terms array<long>, weights array<double>")("text").alias("v")
     ).collect()
@@ -223,7 +222,6 @@ def toxicity_udf(spark: SparkSession, index: ExampleIndex):
             [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], names=["score", "evidence"]
         )
 
-    score.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(score, "score double, evidence array<long>")
 
 
