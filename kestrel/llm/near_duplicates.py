@@ -165,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, threshold: float =
     members = places.join(sizes, "place").select("node", "place", own.alias("side"), F.explode(pairs).alias("pair"))
     confirmed = (
         rows.withColumnRenamed("doc_id", "node")
-        .join(members, "node")
+        .join(members.hint("merge"), "node")  # the same plan at every size
         .select("node", "place", "side", "pair", "text")
         .groupBy("place", "pair")
         .applyInArrow(_confirm(shingle, threshold), "a long, b long")

@@ -13,6 +13,7 @@ codes of up to a few million tokens and the ids and ends of their documents.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,9 @@ _SEGMENTS = (
 )
 
 
+_encoders: dict[str, Encoder] = {}
+
+
 @dataclass
 class Level:
     """The chunks of one level; which of them go on, as bits in 64-bit words; bits set before each 8 words."""
@@ -140,10 +144,13 @@ def write_token_files(
     what it separates; texts are then encoded word by word.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared, key = docs.sparkSession.sparkContext.broadcast(file.read()), uuid.uuid4().hex
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(shared.value, words_apart), TaskContext.get().partitionId()
+        if key not in _encoders:  # tasks that follow in this process know the words of earlier ones
+            _encoders.clear()
+            _encoders[key] = Encoder(shared.value, words_apart)
+        encoder, part = _encoders[key], TaskContext.get().partitionId()
         kept: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         number, before = 0, 0
 
