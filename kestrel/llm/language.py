@@ -216,7 +216,7 @@ def language_udf(spark: SparkSession, counts: dict[str, tuple]):
         )
 
     call = F.arrow_udf(predict, "lang_pred string, score double")
-    return lambda text: call(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+    return lambda text: call(text, F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False)))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
