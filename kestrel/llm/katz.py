@@ -122,7 +122,9 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
     low = [F.when(F.col("n") == r, float(factors[r])) for r in range(1, _DISCOUNTED + 1)]
     worth = F.col("n") * F.coalesce(*low, F.lit(1.0)) / max(total, 1)
     seen = words.agg(F.coalesce(F.sum(worth), F.lit(0.0))).first()[0]
-    unseen = float(np.log10(max(1 - seen, 1 / (total + 1)))) if total else 0.0
+    # Something is always left for the unseen event, even if no word was seen just once.
+    scale = min(1.0, total / (total + 1) / seen) if seen else 1.0
+    unseen = float(np.log10(1 - seen * scale)) if total else 0.0
 
     # At most 1 / rare words reach this share of all tokens.
     is_frequent = (F.col("n") >= rare * total) | (F.col("key") == int(_END))
@@ -132,7 +134,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
         hashes, counts = np.array([_END]), np.array([0])
     order = np.argsort(hashes)
     frequent, counts = hashes[order], counts[order]
-    single = np.where(counts > 0, np.log10(np.maximum(_discounted(counts, factors) / max(total, 1), 1e-300)), unseen)
+    single = np.where(counts > 0, np.log10(np.maximum(_discounted(counts, factors) * scale / max(total, 1), 1e-300)), unseen)
     size, shared = len(frequent), spark.sparkContext.broadcast(frequent)
 
     def pair_keys(text: pa.Array) -> np.ndarray:
@@ -167,7 +169,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
     )
     corrections = corrections.unionAll(
         words.where(~is_frequent).select(
-            (-F.shiftrightunsigned("key", 1) - 1).alias("key"), F.log10(worth) - unseen, F.log10(F.col("n") + 1), F.lit(1)
+            (-F.shiftrightunsigned("key", 1) - 1).alias("key"), F.log10(worth * scale) - unseen, F.log10(F.col("n") + 1), F.lit(1)
         )
     )
     tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0))
