@@ -90,12 +90,11 @@ def train_test_split(df: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED
     )
 
 
-def _partition_gradients(weights_bc, num_features: int, dense: bool):
+def _partition_gradients(weights_bc, num_features: int):
     """Per partition: the sum of ``y * x`` over rows with ``y * (w . x) < 1``.
 
-    Works on Arrow record batches directly (no pandas conversion).  Emitted
-    either as one dense float64 blob per partition (few partitions, summed by
-    the driver) or as sparse ``(bucket, g)`` rows for a grouped sum.
+    Works on Arrow record batches directly (no pandas conversion) and gives
+    sparse ``(bucket, g)`` rows for a grouped sum.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,24 +114,14 @@ def _partition_gradients(weights_bc, num_features: int, dense: bool):
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
             coef = (y * ((y * margin) < 1.0))[row]
             total += np.bincount(idx, weights=coef * val, minlength=num_features)
-        if dense:
-            yield pa.RecordBatch.from_pydict({"g": [total.tobytes()]}, schema=pa.schema([("g", pa.binary())]))
-        else:
-            nz = np.nonzero(total)[0]
-            yield pa.RecordBatch.from_pydict(
-                {"bucket": nz.astype(np.int32), "g": total[nz]}, schema=pa.schema([("bucket", pa.int32()), ("g", pa.float64())])
-            )
+        nz = np.nonzero(total)[0]
+        yield pa.RecordBatch.from_pydict(
+            {"bucket": nz.astype(np.int32), "g": total[nz]}, schema=pa.schema([("bucket", pa.int32()), ("g", pa.float64())])
+        )
 
     return run
 
 
-# Up to this many partitions the partial gradients go straight to the driver in
-# one stage (each is num_features doubles); beyond it a grouped sum reduces
-# them on the executors first, so the driver never receives more than one
-# value per bucket.
-DIRECT_REDUCE_PARTITIONS = 64
-
-
 def train_svm_sgd(
     train: DataFrame,
     num_features: int = DEFAULT_BUCKETS,
@@ -140,7 +129,6 @@ def train_svm_sgd(
     reg: float = 0.01,
     step: float = 1.0,
     tol: float = 0.001,
-    rows_per_partition: int = 200_000,
 ) -> tuple[np.ndarray, int]:
     """Weights and the number of steps taken, for rows ``label (0/1), indices (0-based), values``."""
     bad = train.where(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull()).limit(1).count()
@@ -153,28 +141,19 @@ def train_svm_sgd(
     w = np.zeros(num_features)
     if n == 0:
         return w, 0
-    # Every step is one pass over the cached rows; size partitions to the data so a
-    # small training set does not pay for many near-empty tasks on every step.
-    partitions = max(1, -(-n // rows_per_partition))
-    data = rows.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every step is one pass over the cached rows, in the partitions of the input.
+    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
     sc = train.sparkSession.sparkContext
     try:
         data.count()
-        dense = partitions <= DIRECT_REDUCE_PARTITIONS
         taken = 0
         for t in range(1, iterations + 1):
             bc = sc.broadcast(w)
             grad = np.zeros(num_features)
-            if dense:
-                for r in data.mapInArrow(_partition_gradients(bc, num_features, True), "g binary").collect():
-                    grad += np.frombuffer(r["g"], dtype=np.float64)
-            else:
-                partials = data.mapInArrow(_partition_gradients(bc, num_features, False), "bucket int, g double")
-                reduced = partials.groupBy("bucket").agg(F.sum("g").alias("g")).collect()
-                if reduced:
-                    b = np.fromiter((r["bucket"] for r in reduced), dtype=np.int64, count=len(reduced))
-                    grad[b] = np.fromiter((r["g"] for r in reduced), dtype=np.float64, count=len(reduced))
-            bc.unpersist()
+            partials = data.mapInArrow(_partition_gradients(bc, num_features), "bucket int, g double")
+            reduced = partials.groupBy("bucket").agg(F.sum("g").alias("g")).toArrow()
+            grad[reduced["bucket"].to_numpy()] = reduced["g"].to_numpy()
+            bc.destroy()
             s = step / np.sqrt(t)
             new_w = (1.0 - s * reg) * w + (s / n) * grad
             change = float(np.linalg.norm(new_w - w))
@@ -201,20 +180,14 @@ def margins(features: DataFrame, weights: np.ndarray) -> Column:
 def _margin_udf(spark, weights: np.ndarray):
     bc = spark.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("double")
-    def margin(indices: pd.Series, values: pd.Series) -> pd.Series:
-        w = bc.value
-        lengths = indices.map(len).to_numpy()
-        if len(indices) == 0:
-            return pd.Series([], dtype="float64")
-        if lengths.sum() == 0:
-            return pd.Series(np.zeros(len(indices)))
-        idx = np.concatenate(indices.to_numpy()).astype(np.int64)
-        val = np.concatenate(values.to_numpy()).astype(np.float64)
+    def margin(indices: pa.Array, values: pa.Array) -> pa.Array:
+        lengths = indices.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        idx = indices.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        val = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
         row = np.repeat(np.arange(len(indices)), lengths)
-        return pd.Series(np.bincount(row, weights=w[idx] * val, minlength=len(indices)))
+        return pa.array(np.bincount(row, weights=bc.value[idx] * val, minlength=len(indices)).astype(np.float64))
 
-    return margin
+    return F.arrow_udf(margin, "double")
 
 
 def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -224,7 +197,7 @@ def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", blocks: int = 64) -> float | None:
+def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", blocks: int | None = None) -> float | None:
     """Exact area under the ROC curve: the share of (positive, negative) pairs ranked right.
 
     Tied scores count one half.  Per distinct score s it adds
@@ -234,6 +207,7 @@ def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", blo
     one class is missing.
     """
     per = _score_counts(scored, score, label)
+    blocks = blocks or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with_below = exclusive_prefix(per, "score", "neg", "sum", "below", blocks, strictly_smaller_key=False)
     row = with_below.agg(
         F.sum("pos").alias("p"),
@@ -274,13 +248,16 @@ def roc_area_binned(scored: DataFrame, score: str = "margin", label: str = "labe
     return area
 
 
-def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
+def linear_svc(
+    train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: int = 10_000, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Fit ``LinearSVC`` (hinge loss + reg/2 |w|^2, no intercept, no standardisation) and score ``test``.
 
     Sparse vectors are built JVM-side by ``CountVectorizer`` over the bucket
     numbers as terms: its vocabulary is a permutation of the buckets, which
     changes no margin of a linear model.  The training vectors are cached for
-    the optimiser's passes and released once the model is fitted.
+    the optimiser's passes and released once the model is fitted.  The optimiser
+    stops at its tolerance, usually long before ``max_iter``.
     """
 
     def as_terms(df: DataFrame) -> DataFrame:
@@ -291,7 +268,7 @@ def linear_svc(train: DataFrame, test: DataFrame, reg: float = 0.01, max_iter: i
 
     train_t = as_terms(train).select("line_id", "label", "_terms").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocab = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(train_t)
+        vocab = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=buckets, minDF=1.0).fit(train_t)
         fitted = LinearSVC(
             featuresCol="features", labelCol="label", regParam=reg, fitIntercept=False, standardization=False, maxIter=max_iter
         ).fit(vocab.transform(train_t))

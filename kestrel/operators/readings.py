@@ -30,7 +30,7 @@ def _empty_like_measurements() -> Column:
 
 def match_count(measurements: Column, target: float = DEFAULT_TARGET, tol: float = DEFAULT_TOLERANCE) -> Column:
     """Number of readings within the band (0 for null or empty lists)."""
-    return F.coalesce(F.size(F.filter(measurements, _band(target, tol))), F.lit(0))
+    return F.when(measurements.isNull(), 0).otherwise(F.size(F.filter(measurements, _band(target, tol))))
 
 
 def readings_flat(stations: DataFrame) -> DataFrame:
@@ -124,8 +124,10 @@ def band_counts_by_target(
         .groupBy("temperature")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-    lo_idx = F.greatest(F.floor((F.col("temperature") - tol - start) / step) - 1, F.lit(0))
-    hi_idx = F.least(F.ceil((F.col("temperature") + tol - start) / step) + 1, F.lit(n_targets - 1))
+    # Temperatures far off the grid reach no target; clamping keeps infinite ones countable.
+    near = F.greatest(F.lit(start - tol - 2 * step), F.least(F.lit(targets[-1] + tol + 2 * step), F.col("temperature")))
+    lo_idx = F.greatest(F.floor((near - tol - start) / step) - 1, F.lit(0))
+    hi_idx = F.least(F.ceil((near + tol - start) / step) + 1, F.lit(n_targets - 1))
     candidates = temps.where(lo_idx <= hi_idx).select(
         "temperature", "readings", F.explode(F.sequence(lo_idx.cast("long"), hi_idx.cast("long"))).alias("idx")
     )
@@ -138,7 +140,6 @@ def band_counts_by_target(
     )
     grid = spark.createDataFrame([(i, t) for i, t in enumerate(targets)], "idx long, target double")
     return (
-        F.broadcast(grid)
-        .join(matched, "idx", "left")
+        grid.join(F.broadcast(matched), "idx", "left")
         .select("target", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"))
     )

@@ -163,17 +163,15 @@ def fill_idle_windows(
 def window_top_tag(window_counts: DataFrame) -> DataFrame:
     """Per window: the highest count of one tag, how many tags share it and one of them.
 
-    The top count is a partial + final aggregate per window, joined back to
-    the counts; a burst window is thus combined inside each task first rather
-    than sorted in one.
+    Tags are first grouped by their count, then the largest count of each
+    window is taken, both with partial aggregates, so the counts are read once
+    and a burst window is combined inside each task first.
     """
-    tops = window_counts.groupBy("window_start").agg(F.max("n").alias("top_count"))
-    hits = window_counts.join(tops, "window_start").where(F.col("n") == F.col("top_count"))
-    return hits.groupBy("window_start", "window_end").agg(
-        F.min("token").alias("top_hashtag"),
-        F.max("top_count").cast("long").alias("top_count"),
-        F.count(F.lit(1)).alias("tied"),
+    tied = window_counts.groupBy("window_start", "window_end", "n").agg(
+        F.count(F.lit(1)).alias("tied"), F.min("token").alias("top_hashtag")
     )
+    top = tied.groupBy("window_start", "window_end").agg(F.max(F.struct("n", "tied", "top_hashtag")).alias("top"))
+    return top.select("window_start", "window_end", "top.top_hashtag", F.col("top.n").cast("long").alias("top_count"), "top.tied")
 
 
 def window_preview(messages: DataFrame, rows: int = 10, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
@@ -209,14 +207,14 @@ def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: s
 
     Every message contributes one entry per tag it holds and one entry with a
     null token carrying its total token count; one aggregate adds them up per
-    window and token, and the per-window totals (one row per window) are
-    joined back to the tags.  The feed is scanned and de-duplicated once.
+    window and token, and a window function over these sums attaches each
+    window's total.  The feed is scanned and de-duplicated once.
     """
     summed = _window_entries(messages, length, slide)
-    totals = summed.where(F.col("token").isNull()).select("window_start", F.col("n").alias("total_tokens"))
+    total = F.max(F.when(F.col("token").isNull(), F.col("n"))).over(Window.partitionBy("window_start"))
     return (
-        summed.where(F.col("token").isNotNull())
-        .join(totals, "window_start")
+        summed.withColumn("total_tokens", total)
+        .where(F.col("token").isNotNull())
         .select(
             "window_start",
             "window_end",
@@ -271,12 +269,22 @@ def window_trends(
     token.
     """
     summed = _window_entries(messages, length, slide)
-    hashtag = is_hashtag("token")
-    busy = summed.groupBy("window_start", "window_end").agg(
-        F.max(F.when(F.col("token").isNull(), F.col("n"))).alias("total_tokens"),
-        F.count_if(is_mention("token")).alias("mentions"),
-        F.count_if(hashtag).alias("hashtags"),
+    token = F.col("token")
+    # Tokens of a window with the same count and kind become one row, of which the largest hashtag row is the top.
+    kind = F.when(token.isNull(), "total").when(is_hashtag(token), "hashtag").otherwise("mention")
+    tied = summed.groupBy("window_start", "window_end", kind.alias("kind"), "n").agg(
+        F.count(F.lit(1)).alias("tags"), F.min("token").alias("first")
+    )
+    top = F.max(F.when(F.col("kind") == "hashtag", F.struct("n", "first")))
+    joined = (
+        tied.groupBy("window_start", "window_end")
+        .agg(
+            F.max(F.when(F.col("kind") == "total", F.col("n"))).alias("total_tokens"),
+            F.sum(F.when(F.col("kind") == "mention", F.col("tags")).otherwise(0)).alias("mentions"),
+            F.sum(F.when(F.col("kind") == "hashtag", F.col("tags")).otherwise(0)).alias("hashtags"),
+            top.alias("top"),
+        )
+        .select("*", F.col("top.first").alias("top_hashtag"), F.col("top.n").alias("top_count"))
+        .drop("top")
     )
-    top = window_top_tag(summed.where(hashtag)).select("window_start", "top_hashtag", "top_count")
-    joined = busy.join(top, "window_start", "left")
     return fill_idle_windows(joined, ["total_tokens", "mentions", "hashtags"], ["top_hashtag", "top_count"], bounds=bounds)

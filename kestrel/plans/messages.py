@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import lateness, trends
-from kestrel.sources.tables import read_table, spread
+from kestrel.sources.tables import read_table
 
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed with re-sent copies removed: one row per ``msg_id``."""
-    return trends.distinct_messages(spread(read_table(spark, tables_dir, "posts")))
+    return trends.distinct_messages(read_table(spark, tables_dir, "posts"))
 
 
 def message_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def window_relative_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_messages(spark: SparkSession, tables_dir: str, threshold_seconds: float = 10.0) -> DataFrame:
     """Messages more than ``threshold_seconds`` behind the latest time stamp of earlier arrivals."""
-    return lateness.late_messages(spread(read_table(spark, tables_dir, "posts")), threshold_seconds)
+    return lateness.late_messages(read_table(spark, tables_dir, "posts"), threshold_seconds)
 
 
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that arrived more than once, with the copy count and whether the copies agree."""
-    return trends.resent_messages(spread(read_table(spark, tables_dir, "posts")))
+    return trends.resent_messages(read_table(spark, tables_dir, "posts"))
 
 
 def message_window_trends(spark: SparkSession, tables_dir: str) -> DataFrame:

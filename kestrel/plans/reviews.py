@@ -18,24 +18,34 @@ from kestrel.session import work_path
 from kestrel.sinks.files import write_table
 from kestrel.sources.lines import parse_review_lines as parse_lines
 from kestrel.sources.lines import read_text_lines, write_text_lines
-from kestrel.sources.tables import read_table, spread
+from kestrel.sources.tables import read_table
 
 BUCKETS = 15000
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "review_lines"))
+    return read_table(spark, tables_dir, "review_lines")
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return parse_lines(load_lines(spark, tables_dir))
 
 
-def parse_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed ``text<TAB>label`` lines as ``line_id, text, label``."""
     return parsed(spark, tables_dir)[0]
 
 
+def parse_review_lines(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Well-formed ``text<TAB>label`` lines as ``line_id, text, label``.
+
+    Lines that are not well-formed are set aside in a table of their own.
+    """
+    accepted, rejected = parsed(spark, tables_dir)
+    write_table(rejected, rejects_dir or work_path(spark, "review_rejects"))
+    return accepted
+
+
 def review_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines without a valid 0/1 label, landed unchanged as their own table."""
     return write_table(parsed(spark, tables_dir)[1], out_dir or work_path(spark, "review_line_rejects"))
@@ -43,12 +53,12 @@ def review_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parsed review's tokens, as the classifier sees them."""
-    return clf.review_tokens(parse_review_lines(spark, tables_dir))
+    return clf.review_tokens(accepted_lines(spark, tables_dir))
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review's label with its sparse hashed term counts (ascending buckets)."""
-    return clf.labelled_features(parse_review_lines(spark, tables_dir), BUCKETS)
+    return clf.labelled_features(accepted_lines(spark, tables_dir), BUCKETS)
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parsed review's split value and part ('train' below 0.6, else 'test')."""
-    return clf.train_test_split(parse_review_lines(spark, tables_dir).select("line_id")).select("line_id", "u", "part")
+    return clf.train_test_split(accepted_lines(spark, tables_dir).select("line_id")).select("line_id", "u", "part")
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,15 +106,12 @@ def _roc_row(spark: SparkSession, scored: DataFrame) -> DataFrame:
 
 def svm_roc_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC area of the held-out margins, with the class counts."""
-    features = split_features(spark, tables_dir)
-    scored = _scores(features, trained_weights(features))
-    return _roc_row(spark, scored)
+    return _roc_row(spark, svm_scores(spark, tables_dir))
 
 
 def svm_roc_area_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
     """ROC area from a curve down-sampled to at most ``bins`` thresholds."""
-    features = split_features(spark, tables_dir)
-    scored = _scores(features, trained_weights(features))
+    scored = svm_scores(spark, tables_dir)
     area = clf.roc_area_binned(scored, bins=bins)
     return spark.createDataFrame([(area,)], "roc_area_binned double")
 
@@ -131,8 +138,8 @@ def review_sentiment_svm(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
     rejects = write_table(with_reason, f"{base}/rejects")
     features = clf.train_test_split(clf.labelled_features(accepted, BUCKETS)).drop("u").persist()
-    weights = clf.train_svm_sgd(features.where(F.col("part") == "train"), BUCKETS)[0]
-    scores = write_table(_scores(features, weights), f"{base}/scores")
+    scored = clf.linear_svc(features.where(F.col("part") == "train"), features.where(F.col("part") == "test"), buckets=BUCKETS)
+    scores = write_table(scored.select("line_id", "margin", F.col("label").cast("double").alias("label")), f"{base}/scores")
     sizes = features.groupBy().agg(
         F.count(F.lit(1)).alias("n_accepted"),
         F.count_if(F.col("part") == "train").alias("n_train"),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import readings
-from kestrel.sources.tables import read_table, spread
+from kestrel.sources.tables import read_table
 
 TARGET = 15.0
 TOLERANCE = 1.0
 
 
 def load_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "stations"))
+    return read_table(spark, tables_dir, "stations")
 
 
 def station_band_report(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:

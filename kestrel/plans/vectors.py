@@ -17,7 +17,7 @@ from kestrel.operators import clustering
 from kestrel.session import work_path
 from kestrel.sinks.files import write_table
 from kestrel.sources.lines import parse_vector_lines as parse_lines
-from kestrel.sources.tables import read_table, spread
+from kestrel.sources.tables import read_table
 
 K = 2
 SEED = 1
@@ -25,14 +25,24 @@ MAX_ITER = 20
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return parse_lines(spread(read_table(spark, tables_dir, "vector_lines")))
+    return parse_lines(read_table(spark, tables_dir, "vector_lines"))
 
 
-def parse_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed LIBSVM lines as ``line_id, label, indices, values``."""
     return parsed(spark, tables_dir)[0]
 
 
+def parse_vector_lines(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Well-formed LIBSVM lines as ``line_id, label, indices, values``.
+
+    Lines that are not well-formed are set aside in a table of their own.
+    """
+    accepted, rejected = parsed(spark, tables_dir)
+    write_table(rejected, rejects_dir or work_path(spark, "vector_rejects"))
+    return accepted
+
+
 def vector_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Malformed LIBSVM lines, landed unchanged as their own table."""
     return write_table(parsed(spark, tables_dir)[1], out_dir or work_path(spark, "vector_line_rejects"))
@@ -46,7 +56,7 @@ def width_of(points: DataFrame) -> int:
 
 def points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     """Accepted lines as points: ``dense`` (array of width d) and ``features`` (vector)."""
-    accepted = parse_vector_lines(spark, tables_dir)
+    accepted = accepted_lines(spark, tables_dir)
     width = width_of(accepted)
     pts = accepted.withColumn("dense", clustering.dense_array(F.col("indices"), F.col("values"), width)).withColumn(
         "features", array_to_vector("dense")

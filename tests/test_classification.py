@@ -87,10 +87,10 @@ def test_roc_area_against_pair_count(spark):
     assert clf.roc_area(df.repartition(5), blocks=3) == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
 
 
-def test_svm_grouped_reduction_matches_direct(spark, small_dir):
+def test_svm_weights_do_not_depend_on_partitions(spark, small_dir):
     feats = clf.train_test_split(clf.labelled_features(reviews.parse_review_lines(spark, small_dir)))
     train = feats.where(F.col("part") == "train")
-    direct, steps_a = clf.train_svm_sgd(train, iterations=6)
-    grouped, steps_b = clf.train_svm_sgd(train, iterations=6, rows_per_partition=1)
+    one, steps_a = clf.train_svm_sgd(train.coalesce(1), iterations=6)
+    many, steps_b = clf.train_svm_sgd(train.repartition(5), iterations=6)
     assert steps_a == steps_b == 6
-    assert np.abs(direct - grouped).max() < 1e-12
+    assert np.abs(one - many).max() < 1e-12

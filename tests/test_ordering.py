@@ -1,24 +1,22 @@
 """Distributed sorts with positions, UTF-16 order and comparator-driven array sorts."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import numbered_sort, sort_array_by, utf16_key
 
-# Made-up colour names and numbers to sort.
-NAMES = ["Blue", "Yellow", "Almond", "Onyx", "Peach", "Gold", "Red", "Melon", "Lava", "Beige", "Aqua", "Lilac", "Capri", "Orange", "Mauve", "Plum"]
-NUMBERS = [99999, 1, 35, 785, 345, 33, 9546, 8, 79, 10, 1998, 16, 1052, 53252, 63, 101]
+# Made up for the test: repeated, empty, capital and accented names; repeated and negative numbers.
+NAMES = ["teal", "", "Umber", "teal", "sienna", "Zinc", "écru", "umber", "rust"]
+NUMBERS = [4.5, -2.0, 4.5, 0.25, 7000.0, -0.5, 12.0]
 
 
-def test_sorts_the_demo_strings(spark):
+def test_sorts_the_names_with_positions(spark):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(NAMES)], "id long, v string")
     got = numbered_sort(df, [F.col("v"), F.col("id")], partitions=3).orderBy("pos").collect()
     assert [r.v for r in got] == sorted(NAMES)
-    assert [r.pos for r in got] == list(range(1, 17))
+    assert [r.pos for r in got] == list(range(1, len(NAMES) + 1))
 
 
-def test_sorts_the_demo_doubles(spark):
+def test_sorts_the_numbers_with_positions(spark):
     df = spark.createDataFrame([(i, float(n)) for i, n in enumerate(NUMBERS)], "id long, v double")
     got = numbered_sort(df, [F.col("v"), F.col("id")], partitions=4).orderBy("pos").collect()
     assert [r.v for r in got] == sorted(float(n) for n in NUMBERS)
@@ -58,8 +56,9 @@ def test_array_sort_with_a_greater_only_comparator(spark):
     assert descending == ["b", "a", "a", "B", None]
 
 
-def test_sort_plan_has_no_single_partition_window(spark):
-    df = spark.range(100).select((F.col("id") * 37 % 11).alias("v"), "id")
-    plan = numbered_sort(df, [F.col("v"), F.col("id")])._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan or "BroadcastExchange" in plan
-    assert not math.isnan(1.0)
+def test_sorted_rows_lie_in_several_partitions_in_order(spark):
+    df = spark.range(4000).select((F.col("id") * 37 % 1009).alias("v"), "id")
+    rows = numbered_sort(df, [F.col("v"), F.col("id")], partitions=5).withColumn("part", F.spark_partition_id())
+    spans = rows.groupBy("part").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count("*").alias("n")).orderBy("lo").collect()
+    assert len(spans) == 5 and max(s.n for s in spans) < 2000
+    assert all(s.hi - s.lo + 1 == s.n for s in spans)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from kestrel.operators import readings
 from kestrel.sources.tables import STATIONS, read_table
 
-# Made-up demo stations with four readings each.
-DEMO = [
-    (1, "Limerick", [(9.5, 10), (11.5, 14), (16.0, 18), (3.0, 21)]),
-    (2, "Dingle", [(14.0, 9), (31.5, 13), (22.0, 18), (16.0, 21)]),
-    (3, "Galway", [(-4.0, 7), (3.5, 11), (6.0, 17), (-1.5, 23)]),
+# Made up for the test.
+SAMPLE = [
+    (1, "Eastmoor", [(15.5, 3), (13.9, 4), (16.0, 5), (14.0, 6), (-7.25, 7)]),
+    (2, "Highbank", [(40.0, 12), (15.0, 13)]),
+    (3, "Lowbank", [(0.0, 1)]),
 ]
 
 
@@ -19,15 +19,15 @@ def stations(spark, rows):
     return spark.createDataFrame(rows, STATIONS)
 
 
-def test_demo_band_count_is_three(spark):
-    report = readings.band_report(stations(spark, DEMO), 15.0, 1.0).first()
-    assert report["matched"] == 3
-    assert report["line"] == "Temperature: 15.0, Count: 3"
+def test_band_count_and_report_line(spark):
+    report = readings.band_report(stations(spark, SAMPLE), 15.0, 1.0).first()
+    assert report["matched"] == 4
+    assert report["line"] == "Temperature: 15.0, Count: 4"
 
 
 def test_band_values_keep_order_and_give_empty_lists(spark):
-    got = {r.station_id: r.matches for r in readings.band_values_by_station(stations(spark, DEMO)).collect()}
-    assert got == {1: [16.0], 2: [14.0, 16.0], 3: []}
+    got = {r.station_id: r.matches for r in readings.band_values_by_station(stations(spark, SAMPLE)).collect()}
+    assert got == {1: [15.5, 16.0, 14.0], 2: [15.0], 3: []}
 
 
 def test_edge_cases(spark):
@@ -48,8 +48,8 @@ def test_edge_cases(spark):
 
 
 def test_flat_readings_positions(spark):
-    flat = readings.readings_flat(stations(spark, DEMO)).where(F.col("station_id") == 2).orderBy("pos").collect()
-    assert [(r.pos, r.temperature, r.time) for r in flat] == [(0, 14.0, 9), (1, 31.5, 13), (2, 22.0, 18), (3, 16.0, 21)]
+    flat = readings.readings_flat(stations(spark, SAMPLE)).where(F.col("station_id") == 2).orderBy("pos").collect()
+    assert [(r.pos, r.temperature, r.time) for r in flat] == [(0, 40.0, 12), (1, 15.0, 13)]
 
 
 def test_target_sweep_equals_brute_force(spark, small_dir):
@@ -66,3 +66,17 @@ def test_target_sweep_equals_brute_force(spark, small_dir):
 def test_band_filter_is_a_plain_filter_on_exploded_rows(spark, small_dir):
     plan = readings.band_readings(read_table(spark, small_dir, "stations"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_infinite_readings_and_null_lists_without_ansi_mode(spark):
+    df = stations(spark, [(1, "a", [(float("inf"), 1), (float("-inf"), 2), (1e300, 3), (15.0, 4)]), (2, "a", None)])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert readings.band_report(df).first()["matched"] == 1
+            assert readings.band_counts_by_city(df).first()["matched"] == 1
+            counts = {r.target: r.matched for r in readings.band_counts_by_target(df).collect()}
+            assert {t for t, n in counts.items() if n} == {14.0, 14.5, 15.0, 15.5, 16.0}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
