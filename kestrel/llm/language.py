@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -186,6 +187,14 @@ class ContextTrees:
         return out
 
 
+def _trees_of(key: str, counts: Broadcast) -> ContextTrees:
+    """The trees, built once in each process."""
+    if key not in _trees:
+        _trees.clear()
+        _trees[key] = ContextTrees(counts.value)
+    return _trees[key]
+
+
 def language_udf(spark: SparkSession, counts: dict[str, tuple]):
     """A column function from text to ``struct<lang_pred, score>``.
 
@@ -199,10 +208,7 @@ def language_udf(spark: SparkSession, counts: dict[str, tuple]):
         if not shared.value:
             names, scores = ["und"] * len(texts), np.zeros(len(texts))
         else:
-            if key not in _trees:
-                _trees.clear()
-                _trees[key] = ContextTrees(shared.value)
-            trees = _trees[key]
+            trees = _trees_of(key, shared)
             cost = np.concatenate(
                 [trees.bits(texts.slice(a, b - a)) for a, b in slices(texts)] or [np.zeros((0, len(trees.languages)))]
             )

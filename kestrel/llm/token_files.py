@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -133,6 +133,14 @@ class Encoder:
         return ids, np.diff(ends[words.rows])
 
 
+def _encoder(key: str, tokenizer: Broadcast, words_apart: bool) -> Encoder:
+    """This process's encoder, which knows the words of earlier tasks."""
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(tokenizer.value, words_apart)
+    return _encoders[key]
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, words_apart: bool = False, segment_tokens: int = SEGMENT_TOKENS
 ) -> None:
@@ -147,10 +155,7 @@ def write_token_files(
         shared, key = docs.sparkSession.sparkContext.broadcast(file.read()), uuid.uuid4().hex
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _encoders:  # tasks that follow in this process know the words of earlier ones
-            _encoders.clear()
-            _encoders[key] = Encoder(shared.value, words_apart)
-        encoder, part = _encoders[key], TaskContext.get().partitionId()
+        encoder, part = _encoder(key, shared, words_apart), TaskContext.get().partitionId()
         kept: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         number, before = 0, 0
 
