@@ -7,7 +7,7 @@ directory counts the set bits before every 512th one, so the place of any id's
 next chunk, and with it any token, is found without decoding its neighbours.
 
 The files are Parquet tables of segments without compression: one row holds the
-codes of up to a few million tokens and the ids and ends of their documents.
+codes of about half a million tokens and the ids and ends of their documents.
 """
 
 from __future__ import annotations
@@ -28,9 +28,12 @@ from pyspark.sql.window import Window
 from kestrel.llm.text_arrays import byte_view, slices, words_of
 from kestrel.session import work_path
 
-SEGMENT_TOKENS = 2_000_000
+SEGMENT_TOKENS = 500_000
 #: Words whose ids a task remembers.
 _REMEMBERED = 1_000_000
+#: Texts given to the tokenizer at once, and bytes that a writing task gathers before it writes them.
+_AT_ONCE = 4_000
+_ROW_GROUP = 16 << 20
 _SEGMENTS = (
     "part int, segment int, tokens_before long, n_tokens long, doc_ids binary, doc_nulls binary, doc_ends binary, "
     "levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -102,7 +105,11 @@ class Encoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [
+            x.ids
+            for k in range(0, len(texts), _AT_ONCE)
+            for x in self.tokenizer.encode_batch_fast(texts[k : k + _AT_ONCE], add_special_tokens=False)
+        ]
         many = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for x in found for i in x), np.uint32, int(many.sum())), many
 
@@ -183,7 +190,8 @@ def write_token_files(
             yield segment()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(segments, _SEGMENTS).write.option("compression", "none").parquet(path)
+    files = ordered.mapInArrow(segments, _SEGMENTS).write.option("compression", "none")
+    files.option("parquet.block.size", _ROW_GROUP).parquet(path)
 
 
 _LEVEL_TYPE = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
