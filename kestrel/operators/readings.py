@@ -102,44 +102,66 @@ def target_grid(start: float, stop: float, step: float) -> list[float]:
     return [start + i * step for i in range(n)]
 
 
+def reached_targets(temperature: Column, start: float, stop: float, step: float, tol: float) -> Column:
+    """The targets of a regular grid whose band holds ``temperature``, as an array.
+
+    Only the few targets around the temperature are tried (found from its place on
+    the grid, widened by one step for rounding); the exact comparison decides.
+    """
+    last = len(target_grid(start, stop, step)) - 1
+    # Temperatures far off the grid reach no target; clamping keeps infinite ones countable.
+    near = F.greatest(F.lit(start - tol - 2 * step), F.least(F.lit(start + last * step + tol + 2 * step), temperature))
+    low = F.least(F.greatest(F.floor((near - tol - start) / step) - 1, F.lit(0)), F.lit(last))
+    high = F.greatest(F.least(F.ceil((near + tol - start) / step) + 1, F.lit(last)), F.lit(0))
+    targets = F.transform(F.sequence(low.cast("long"), high.cast("long")), lambda i: F.lit(start) + i.cast("double") * F.lit(step))
+    return F.when(temperature.isNotNull(), F.filter(targets, lambda t: in_band(temperature, t, tol)))
+
+
 def band_counts_by_target(
     stations: DataFrame, start: float = -10.0, stop: float = 35.0, step: float = 0.5, tol: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """Matching readings for every target of a regular grid, all targets present.
 
-    A band join without pairing every reading with every target: readings are
-    first reduced to ``(temperature, count)``; each distinct temperature then
-    proposes only the few grid targets its band can reach (computed from the
-    grid index, widened by one step for rounding), the exact double-precision
-    predicate decides, and a small aggregate per target follows.  The grid is
-    a parameter-sized list, so joining it back is a bounded broadcast.
+    Readings are first reduced to ``(temperature, count)``, so no reading is
+    paired with every target.  The grid is a parameter-sized list, so joining the
+    counts to it is a bounded broadcast.
     """
-    spark = stations.sparkSession
-    targets = target_grid(start, stop, step)
-    n_targets = len(targets)
     temps = (
         stations.select(F.explode("measurements").alias("m"))
-        .select(F.col("m.temperature").alias("temperature"))
-        .where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
-        .groupBy("temperature")
+        .groupBy(F.col("m.temperature").alias("temperature"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-    # Temperatures far off the grid reach no target; clamping keeps infinite ones countable.
-    near = F.greatest(F.lit(start - tol - 2 * step), F.least(F.lit(targets[-1] + tol + 2 * step), F.col("temperature")))
-    lo_idx = F.greatest(F.floor((near - tol - start) / step) - 1, F.lit(0))
-    hi_idx = F.least(F.ceil((near + tol - start) / step) + 1, F.lit(n_targets - 1))
-    candidates = temps.where(lo_idx <= hi_idx).select(
-        "temperature", "readings", F.explode(F.sequence(lo_idx.cast("long"), hi_idx.cast("long"))).alias("idx")
-    )
-    target_col = F.lit(start) + F.col("idx").cast("double") * F.lit(step)
-    matched = (
-        candidates.withColumn("target", target_col)
-        .where(in_band(F.col("temperature"), F.col("target"), tol))
-        .groupBy("idx")
-        .agg(F.sum("readings").alias("matched"))
-    )
-    grid = spark.createDataFrame([(i, t) for i, t in enumerate(targets)], "idx long, target double")
-    return (
-        grid.join(F.broadcast(matched), "idx", "left")
-        .select("target", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"))
+    reached = temps.select("readings", F.explode(reached_targets(F.col("temperature"), start, stop, step, tol)).alias("target"))
+    matched = reached.groupBy("target").agg(F.sum("readings").alias("matched"))
+    grid = stations.sparkSession.createDataFrame([(t,) for t in target_grid(start, stop, step)], "target double")
+    return grid.join(F.broadcast(matched), "target", "left").select("target", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"))
+
+
+def band_counts_by_station_target(
+    stations: DataFrame, start: float = -10.0, stop: float = 35.0, step: float = 0.5, tol: float = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Matching readings per station and target of a regular grid: ``station_id, target, matched``.
+
+    Pairs without a match have no row.
+    """
+    flat = stations.select("station_id", F.explode("measurements").alias("m"))
+    reached = flat.select("station_id", F.explode(reached_targets(F.col("m.temperature"), start, stop, step, tol)).alias("target"))
+    return reached.groupBy("station_id", "target").agg(F.count(F.lit(1)).alias("matched"))
+
+
+def hourly_temperatures_by_city(stations: DataFrame, fault: float = 999.9) -> DataFrame:
+    """Per city and hour of the day: ``readings, min_temp, mean_temp, max_temp``.
+
+    Cities are compared in lower case without outer spaces.  Readings without a
+    finite temperature, with the sensors' fault code or an hour outside 0 to 23 are
+    left out.
+    """
+    city = F.lower(F.trim("city")).alias("city")
+    flat = stations.select(city, F.explode("measurements").alias("m")).select("city", F.col("m.time").alias("hour"), "m.temperature")
+    valid = flat.where("hour between 0 and 23 and abs(temperature) < double('Infinity')").where(F.col("temperature") != fault)
+    return valid.groupBy("city", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature").alias("min_temp"),
+        F.avg("temperature").alias("mean_temp"),
+        F.max("temperature").alias("max_temp"),
     )

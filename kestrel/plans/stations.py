@@ -45,6 +45,16 @@ def band_counts_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.band_counts_by_target(load_stations(spark, tables_dir), -10.0, 35.0, 0.5, TOLERANCE)
 
 
+def band_counts_by_station_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same sweep by station: matching readings for each station and target that has any."""
+    return readings.band_counts_by_station_target(load_stations(spark, tables_dir), -10.0, 35.0, 0.5, TOLERANCE)
+
+
+def city_hourly_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest, mean and highest temperature of each city for every hour of the day, faulty readings left out."""
+    return readings.hourly_temperatures_by_city(load_stations(spark, tables_dir))
+
+
 def band_counts_by_city(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
     """Per city exactly as stored: its stations and its in-band readings."""
     return readings.band_counts_by_city(load_stations(spark, tables_dir), target, tol)
@@ -98,6 +108,22 @@ hits AS (SELECT t.target, count(*) AS matched FROM targets t JOIN flat ON
 SELECT t.target, coalesce(h.matched, 0)::BIGINT AS matched FROM targets t LEFT JOIN hits h USING (target)
 """
 
+BAND_COUNTS_BY_STATION_TARGET_SQL = f"""
+WITH {_FLAT},
+targets AS (SELECT CAST(-10.0 + i * 0.5 AS DOUBLE) AS target FROM range(91) t(i))
+SELECT station_id, t.target, count(*)::BIGINT AS matched FROM targets t JOIN flat ON
+  m.temperature >= t.target - 1.0 AND m.temperature <= t.target + 1.0 AND NOT isnan(m.temperature)
+GROUP BY station_id, t.target
+"""
+
+CITY_HOURLY_TEMPERATURES_SQL = f"""
+WITH {_FLAT}
+SELECT lower(trim(city, ' ')) AS city, m.time AS hour, count(*)::BIGINT AS readings,
+       min(m.temperature) AS min_temp, avg(m.temperature) AS mean_temp, max(m.temperature) AS max_temp
+FROM flat WHERE m.time BETWEEN 0 AND 23 AND isfinite(m.temperature) AND m.temperature <> 999.9
+GROUP BY 1, 2
+"""
+
 BAND_COUNTS_BY_CITY_SQL = f"""
 SELECT city, count(*)::BIGINT AS stations,
        coalesce(sum(len(list_filter(coalesce(measurements, []), lambda m: coalesce({_IN_BAND}, false)))), 0)::BIGINT AS matched

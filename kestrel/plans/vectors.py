@@ -8,14 +8,12 @@ Cluster 0 is the one holding the smallest ``line_id``.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from kestrel.operators import clustering
 from kestrel.session import work_path
-from kestrel.sinks.files import write_table
+from kestrel.sinks.files import write_report_lines, write_table
 from kestrel.sources.lines import parse_vector_lines as parse_lines
 from kestrel.sources.tables import read_table
 
@@ -55,13 +53,10 @@ def width_of(points: DataFrame) -> int:
 
 
 def points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Accepted lines as points: ``dense`` (array of width d) and ``features`` (vector)."""
+    """Accepted lines as points with a sparse ``features`` vector, and the vectors' width."""
     accepted = accepted_lines(spark, tables_dir)
     width = width_of(accepted)
-    pts = accepted.withColumn("dense", clustering.dense_array(F.col("indices"), F.col("values"), width)).withColumn(
-        "features", array_to_vector("dense")
-    )
-    return pts, width
+    return clustering.with_sparse_vectors(accepted, width, work_path(spark, "vector_points")), width
 
 
 def fit(pts: DataFrame) -> clustering.Clustering:
@@ -78,14 +73,9 @@ def vector_point_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: k, points, width and the within-cluster sum of squared distances."""
     pts, width = points(spark, tables_dir)
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = fit(pts)
-        centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
-        row = clustering.array_cost(fitted.assigned, "dense", centres).first()
-    finally:
-        pts.unpersist()
-    return spark.createDataFrame([(K, int(row["points"]), width, float(row["cost"]))], "k int, points long, width int, cost double")
+    assigned = fit(pts).assigned
+    cost = clustering.sparse_cost(assigned, clustering.vector_centres(assigned))
+    return cost.select(F.lit(K).alias("k"), "points", F.lit(width).alias("width"), "cost")
 
 
 def vector_clusters_silhouette(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,16 +85,23 @@ def vector_clusters_silhouette(spark: SparkSession, tables_dir: str, out_dir: st
     """
     base = out_dir or work_path(spark, "vector_clusters")
     write_table(parsed(spark, tables_dir)[1], f"{base}/rejects")
-    pts, width = points(spark, tables_dir)
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = fit(pts)
-        centres = clustering.exact_array_centres(fitted.assigned, "dense", width)
-        score = clustering.silhouette(fitted.assigned)
-    finally:
-        pts.unpersist()
-    rows = [("centre", i, c, None) for i, c in enumerate(centres)] + [("silhouette", None, None, score)]
-    return spark.createDataFrame(rows, "kind string, cluster int, centre array<double>, silhouette double")
+    assigned = fit(points(spark, tables_dir)[0]).assigned
+    centres = clustering.vector_centres(assigned).select(F.lit("centre").alias("kind"), "cluster", "centre")
+    score = spark.createDataFrame([("silhouette", clustering.silhouette(assigned))], "kind string, silhouette double")
+    return centres.unionByName(score, allowMissingColumns=True)
+
+
+def vector_cluster_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The silhouette and both centres as four lines of text, written in order and returned as ``pos, line``."""
+    base = out_dir or work_path(spark, "vector_cluster_report")
+    found = vector_clusters_silhouette(spark, tables_dir, base)
+    score = F.concat(F.lit("Silhouette with squared euclidean distance = "), F.col("silhouette").cast("string"))
+    centre = F.concat(F.lit("["), F.array_join(F.col("centre").cast("array<string>"), ","), F.lit("]"))
+    lines = found.select(
+        F.coalesce(F.col("cluster") + 3, F.lit(1)).alias("pos"), F.when(F.col("kind") == "centre", centre).otherwise(score).alias("line")
+    )
+    title = spark.createDataFrame([(2, "Cluster Centers: ")], "pos int, line string")
+    return write_report_lines(lines.unionAll(title), f"{base}/report", ["pos"])
 
 
 # ----------------------------------------------------------------------------- equivalent SQL
