@@ -26,15 +26,20 @@ def prior_max(df: DataFrame, id_col: str, value_col: str, blocks: int, bounds: t
     return exclusive_prefix(df, id_col, value_col, "max", "prior", blocks, bounds)
 
 
-def late_messages(posts: DataFrame, threshold_seconds: float = 10.0, blocks: int | None = None) -> DataFrame:
-    """Late messages: ``msg_id, ts, lag`` with lag in seconds behind the earlier maximum."""
+def late_messages(
+    posts: DataFrame, threshold_seconds: float = 10.0, blocks: int | None = None, earlier: int | None = None
+) -> DataFrame:
+    """Late messages: ``msg_id, ts, lag`` with lag in seconds behind the earlier maximum.
+
+    ``earlier`` is the latest time stamp (microseconds) that arrived before ``posts``, if they continue a feed.
+    """
     spark = posts.sparkSession
     n_blocks = blocks or max(8, 4 * spark.sparkContext.defaultParallelism)
     # Copies collapse map-side first, so a message re-sent a huge number of times
     # cannot crowd one block (equal ids always share a block).
     ids = posts.select("msg_id", "ts").distinct()
     with_prior = prior_max(ids, "msg_id", "ts", n_blocks)
-    lag_us = F.unix_micros("prior") - F.unix_micros("ts")
+    lag_us = F.greatest(F.unix_micros("prior"), F.lit(earlier).cast("long")) - F.unix_micros("ts")
     return (
         with_prior.where(lag_us > F.lit(int(threshold_seconds * 1_000_000)))
         .select("msg_id", "ts", (lag_us / F.lit(1_000_000.0)).alias("lag"))

@@ -189,8 +189,11 @@ def window_preview(messages: DataFrame, rows: int = 10, length: str = WINDOW_LEN
     )
 
 
-def _window_entries(messages: DataFrame, length: str, slide: str) -> DataFrame:
-    """Per window and token: tag occurrences, plus a null-token row holding the window's token total."""
+def window_entries(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per window and token: tag occurrences, plus a null-token row holding the window's token total.
+
+    ``entries`` of the null-token row is the number of the window's messages.
+    """
     toks = tokens("value")
     entry = "struct<token:string,n:bigint>"
     total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size(toks).cast("long").alias("n"))).cast(f"array<{entry}>")
@@ -199,7 +202,9 @@ def _window_entries(messages: DataFrame, length: str, slide: str) -> DataFrame:
         lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("n")),
     ).cast(f"array<{entry}>")
     rows = messages.select("ts", F.explode(F.concat(total, tags)).alias("_e")).select("ts", "_e.token", "_e.n")
-    return with_windows(rows, length, slide).groupBy("window_start", "window_end", "token").agg(F.sum("n").alias("n"))
+    return with_windows(rows, length, slide).groupBy("window_start", "window_end", "token").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("entries")
+    )
 
 
 def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
@@ -210,7 +215,11 @@ def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: s
     window and token, and a window function over these sums attaches each
     window's total.  The feed is scanned and de-duplicated once.
     """
-    summed = _window_entries(messages, length, slide)
+    return entry_shares(window_entries(messages, length, slide))
+
+
+def entry_shares(summed: DataFrame) -> DataFrame:
+    """``window_tag_shares`` from the sums that ``window_entries`` gives."""
     total = F.max(F.when(F.col("token").isNull(), F.col("n"))).over(Window.partitionBy("window_start"))
     return (
         summed.withColumn("total_tokens", total)
@@ -226,18 +235,6 @@ def window_tag_shares(messages: DataFrame, length: str = WINDOW_LENGTH, slide: s
     )
 
 
-def relative_frequency(window_counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each tag's share of all tokens of its window."""
-    return window_counts.join(totals.select("window_start", "total_tokens"), "window_start").select(
-        "window_start",
-        "window_end",
-        "token",
-        "n",
-        "total_tokens",
-        (F.col("n") / F.col("total_tokens")).alias("share"),
-    )
-
-
 def resent_messages(posts: DataFrame) -> DataFrame:
     """Ids held by two or more rows, with the copy count and whether all copies agree.
 
@@ -268,7 +265,11 @@ def window_trends(
     totals and the top hashtag.  Ties for the top hashtag go to the smallest
     token.
     """
-    summed = _window_entries(messages, length, slide)
+    return entry_trends(window_entries(messages, length, slide), bounds)
+
+
+def entry_trends(summed: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """``window_trends`` from the sums that ``window_entries`` gives."""
     token = F.col("token")
     # Tokens of a window with the same count and kind become one row, of which the largest hashtag row is the top.
     kind = F.when(token.isNull(), "total").when(is_hashtag(token), "hashtag").otherwise("mention")
