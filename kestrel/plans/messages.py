@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import lateness, trends
+from kestrel.operators.influence import influence
+from kestrel.session import work_path
 from kestrel.sources.tables import read_table
 
 
@@ -80,6 +82,11 @@ def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.resent_messages(read_table(spark, tables_dir, "posts"))
 
 
+def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mentioned handle with its links, their distinct senders and its rank by influence."""
+    return influence(load_messages(spark, tables_dir), work_path(spark, "mention-influence"))
+
+
 def message_window_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window from the first to the last busy one: totals, distinct tags, top hashtag."""
     posts = read_table(spark, tables_dir, "posts")
