@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import split_fields
+from kestrel.functions.text import is_hashtag, split_fields, tokens
 from kestrel.operators import classification as clf
+from kestrel.operators.trends import distinct_messages
 from kestrel.session import work_path
 from kestrel.sinks.files import write_table
 from kestrel.sources.lines import parse_review_lines as parse_lines
@@ -151,6 +152,20 @@ def review_sentiment_svm(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.createDataFrame([row], "n_accepted long, n_rejected long, n_train long, n_test long, roc_area double")
 
 
+def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hashtag of the message feed with its messages and their mean margin under the reviews' model."""
+    weights = trained_weights(split_features(spark, tables_dir))
+    posts = distinct_messages(read_table(spark, tables_dir, "posts")).select(tokens("value").alias("words"))
+    features = clf.with_sparse_counts(posts, F.col("words"), BUCKETS)
+    hashtags = F.array_distinct(F.filter("words", is_hashtag))
+    scored = features.where(F.size(hashtags) > 0).select(hashtags.alias("hashtags"), clf.margins(features, weights).alias("margin"))
+    return (
+        scored.select(F.explode("hashtags").alias("token"), "margin")
+        .groupBy("token")
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg("margin").alias("mean_margin"))
+    )
+
+
 def text_line_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the review lines as plain text and scan them back, one record per line."""
     path = out_dir or work_path(spark, "review_lines_text")
