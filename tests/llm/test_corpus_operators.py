@@ -172,24 +172,50 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert (v[0] == v[1]).all() and (v[0] == (v[2] + v[3]) % equal).all() and ((v[4] - v[2]) % equal == v[0]).all()
 
 
-def test_shared_passages_leave_the_later_document(spark, none):
-    passage = "\n".join(f"this is the shared line number {k} of a passage" for k in range(4))
-    texts = [(1, "own start\n" + passage + "\nown end"), (2, "another start\n" + passage + "\nanother end"), (3, "nothing shared"),
-             (4, None), (5, ""), (6, passage), (7, "own start\nown end")]
+def test_shared_passages_leave_the_later_document(spark, odd, none):
+    def text(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    passage, short = text("p", 60), text("s", 12)
+    texts = [
+        (1, f"{text('a', 30)} {passage} {text('b', 9)}"),
+        (2, f"{text('c', 25)}\n{passage.upper().replace(' ', chr(10))}\n{text('d', 7)}"),  # broken into other lines
+        (3, f"{text('e', 40)} {short}"),
+        (4, f"{short} {text('f', 40)}"),  # too short to go
+        (5, None), (6, ""), (7, passage), (None, passage),
+        (8, f"{text('g', 30)} {text('p', 30)} {text('h', 30)}"),  # half of the passage
+    ]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    assert {r.doc_id: r.lines for r in shared_lines.repeated_lines(docs).collect()} == {2: [1, 2, 3, 4], 6: [0, 1, 2, 3]}
-    assert shared_lines.repeated_lines(none).count() == 0
+    found = {r.doc_id: (r.n_removed, r.text) for r in shared_lines.remove_repeated_passages(docs).collect()}
+    changed = {2: (60, f"{text('c', 25)}\n{text('d', 7)}"), 7: (60, ""), 8: (30, f"{text('g', 30)} {text('h', 30)}")}
+    assert found == {k: (0, t) for k, t in texts} | changed
+    assert shared_lines.remove_repeated_passages(none).count() == 0
+    left = {r.doc_id: r for r in shared_lines.remove_repeated_passages(odd).collect()}
+    assert len(left) == 14 and [left[k].n_removed for k in (0, 1, 4, 11, 12)] == [0] * 5
+
+
+def test_no_long_passage_of_an_earlier_document_is_left(spark, small_dir):
+    docs = {r.doc_id: words(r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    left, seen, before = {r.doc_id: r for r in shared_lines.without_repeated_passages(spark, small_dir).collect()}, set(), 0
+    for doc_id in sorted(docs):
+        own, now = docs[doc_id], words(left[doc_id].text)
+        assert len(own) - len(now) == left[doc_id].n_removed
+        runs = [{tuple(x[k : k + 50]) for k in range(len(x) - 49)} for x in (own, now)]
+        before += bool(runs[0] & seen)
+        assert not runs[1] & seen
+        seen |= runs[0]
+    assert before > 5
 
 
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=14), st.lists(st.integers(0, 6), max_size=14))
 def test_aligned_blocks_are_equal_and_in_order(earlier, later):
     at = 0
-    for start, stop in shared_lines.common_blocks(earlier, later):
+    for start, stop in shared_lines.common_blocks(earlier, later, shared_lines.anchors(earlier, later)):
         assert at <= start < stop <= len(later)
         at = stop
-        assert set(later[start:stop]) <= set(earlier)
-    assert shared_lines.common_blocks(earlier, earlier) in ([], [(0, len(earlier))]) or len(set(earlier)) < len(earlier)
+        block = later[start:stop]
+        assert any(earlier[k : k + len(block)] == block for k in range(len(earlier)))
 
 
 def test_katz_counts_base_scores_and_probabilities(spark, odd, none):
