@@ -132,6 +132,15 @@ def words_of(column: pa.Array, separators: np.ndarray = WHITE_SPACE, keep_case:
     return Words(_span_hashes(sums, starts, ends), np.searchsorted(starts, offsets), starts, ends, sums)
 
 
+def run_hashes(words: Words, size: int) -> np.ndarray:
+    """Hashes of the ``size`` words from each word on, also of those that reach into the next row."""
+    total = len(words.hashes)
+    sums = np.zeros(total + 1, np.uint64)
+    np.cumsum(words.hashes * _power_table(_BASE, total + 1)[:total], out=sums[1:])
+    starts = np.arange(max(total - size + 1, 0))
+    return _span_hashes(sums, starts, starts + size)
+
+
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size`` consecutive words of a row, and each row's offsets in them.
 

@@ -194,6 +194,17 @@ def test_shared_passages_leave_the_later_document(spark, odd, none):
     assert len(left) == 14 and [left[k].n_removed for k in (0, 1, 4, 11, 12)] == [0] * 5
 
 
+def test_passages_that_stand_twice_leave_the_later_document(spark):
+    def text(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    once, twice = text("p", 80), text("q", 80)
+    texts = [f"{text('a', 9)} {once} {text('b', 9)} {twice} {text('c', 9)} {twice}", f"{once} {text('d', 9)} {once}", f"{text('e', 9)} {twice}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text.strip() for r in shared_lines.remove_repeated_passages(docs).collect()}
+    assert found == {0: texts[0], 1: text("d", 9), 2: text("e", 9)}
+
+
 def test_no_long_passage_of_an_earlier_document_is_left(spark, small_dir):
     docs = {r.doc_id: words(r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     left, seen, before = {r.doc_id: r for r in shared_lines.without_repeated_passages(spark, small_dir).collect()}, set(), 0
