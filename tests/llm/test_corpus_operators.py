@@ -218,6 +218,30 @@ def test_no_long_passage_of_an_earlier_document_is_left(spark, small_dir):
     assert before > 5
 
 
+def test_exactly_the_passages_of_earlier_documents_go(spark):
+    """Short, repeated and moved passages, and some whose parts come from different documents (random made-up words)."""
+    draw, docs, runs = np.random.default_rng(5), {}, []
+    for doc_id in range(150):
+        text = []
+        for _ in range(4):
+            text += [f"w{x}" for x in draw.integers(0, 10**6, draw.integers(1, 15))]
+            if runs and draw.random() < 0.7:
+                run, start = runs[draw.integers(len(runs))], draw.integers(0, 12)
+                text += run[start : start + draw.integers(15, 40)] * int(draw.integers(1, 3))
+        docs[doc_id] = text
+        runs.append([f"w{x}" for x in draw.integers(0, 10**6, 40)])
+    rows = spark.createDataFrame([(k, " ".join(x)) for k, x in docs.items()], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text.split() for r in shared_lines.remove_repeated_passages(rows).collect()}
+    seen, removed = set(), 0
+    for doc_id, text in docs.items():
+        own = [tuple(text[k : k + 20]) for k in range(len(text) - 19)]
+        gone = {k + j for k, run in enumerate(own) if run in seen for j in range(20)}
+        assert found[doc_id] == [x for k, x in enumerate(text) if k not in gone]
+        seen.update(own)
+        removed += len(gone)
+    assert removed > 1000
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=14), st.lists(st.integers(0, 6), max_size=14))
 def test_aligned_blocks_are_equal_and_in_order(earlier, later):
