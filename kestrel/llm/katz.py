@@ -1,21 +1,20 @@
 """Scoring texts with a Katz back-off model of word pairs.
 
 A token is a word or the end of a text.  Counts seen up to five times are
-discounted by Good-Turing; what that frees in a context, together with pairs seen
-once, is spread over the words not stored for it by their own probability:
+discounted by Good-Turing; what that frees in a context is spread over the words
+never seen in it by their own probability:
 
-    P(w | v) = d(n) * n / (count(v) + 1)     if the pair v w is stored
+    P(w | v) = d(n) * n / (count(v) + 1)     if the pair v w was seen
              = weight(v) * P(w)              otherwise
 
 with ``weight(v)`` such that the probabilities after ``v`` sum to one.  All words
 that training never saw are one event.
 
-Words and pairs are counted over all training texts and stay in tables.  Only
-words that make up at least one in 2**20 training tokens are broadcast (so at
-most 2**20 of them); pairs are kept between those, and any other word has no
-context of its own.  A text's score is what its words give by themselves, summed
-up where the text is read, plus a correction for every stored pair and every
-rarer word, found by one join.
+Every word and pair of the training texts is counted and stays in tables.  Words
+that make up at least one in 2**20 training tokens (so at most 2**20 of them) are
+also broadcast, which saves joins but changes no score.  A text's score is what its
+frequent words give by themselves, summed up where the text is read, plus a
+correction for every pair, rarer word and rarer context, found by one join.
 """
 
 from __future__ import annotations
@@ -24,16 +23,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import stored
 from kestrel.llm.text_arrays import slices, words_of
 
+#: Words with a smaller share of the training tokens are joined instead of broadcast.
 RARE = 2.0**-20
 _DISCOUNTED = 5
 _END = np.uint64(0x5EED0E4D)
 _FLUSH = 3_000_000
+_LOWEST = -(2**63)
 
 
 def discounts(kinds: dict[int, int]) -> np.ndarray:
@@ -61,31 +62,55 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.rows[1:], _END), np.repeat(np.arange(len(column)), np.diff(words.rows) + 1)
 
 
-def _places(frequent: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's place among the frequent ones, or -1, and that of the token before it; a text's start comes after all."""
+def _codes(frequent: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's place among the frequent ones, or a hash below zero, and that of the token before it.
+
+    Before a text comes the place after all frequent tokens.
+    """
     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    place = np.where(frequent[at] == tokens, at, -1)
-    before = np.concatenate([[len(frequent)], place[:-1]])
+    code = np.where(frequent[at] == tokens, at, -(tokens >> np.uint64(1)).astype(np.int64) - 1)
+    before = np.concatenate([[len(frequent)], code[:-1]])
     before[1:][tokens[:-1] == _END] = len(frequent)
-    return place, before
+    return code, before
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """One number for two codes: exact for two frequent tokens, otherwise a hash below zero."""
+    bits = before.view(np.uint64)
+    turned = ((bits << np.uint64(21)) | (bits >> np.uint64(43))).view(np.int64)
+    return np.where((before >= 0) & (word >= 0), before * (size + 2) + word, (turned ^ word) | _LOWEST)
+
 
+def _pair_key(before: Column, word: Column, size: int) -> Column:
+    """``_pair_keys`` of columns."""
+    turned = F.shiftleft(before, 21).bitwiseOR(F.shiftrightunsigned(before, 43))
+    hashed = turned.bitwiseXOR(word).bitwiseOR(F.lit(_LOWEST))
+    return F.when((before >= 0) & (word >= 0), before * (size + 2) + word).otherwise(hashed)
+
+
+def _count(columns_of: Callable[[pa.Array], list[np.ndarray]], names: list[str]):
+    """Counts of the distinct rows in all texts of a task, summed up before they are shuffled.
+
+    The first column tells the rows apart; the others follow from it.
+    """
 
-def _count(keys_of: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the keys in all texts of a task, summed up before they are shuffled."""
+    def summed(columns: list[np.ndarray], times: np.ndarray | None = None) -> list[np.ndarray]:
+        _, first, at = np.unique(columns[0], return_index=True, return_inverse=True)
+        return [*(x[first] for x in columns), np.bincount(at, times).astype(np.int64)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
+        kept: list[list[np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys, at = np.unique(np.concatenate([x[0] for x in kept]), return_inverse=True)
-            sums = np.bincount(at, np.concatenate([x[1] for x in kept])).astype(np.int64)
+            *columns, times = (np.concatenate(x) for x in zip(*kept))
             kept.clear()
-            for k in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[k : k + 100_000]), pa.array(sums[k : k + 100_000])], ["key", "n"])
+            rows = summed(columns, times)[-len(names) - 1 :]
+            for k in range(0, len(rows[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in rows], [*names, "n"])
 
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                kept.append(np.unique(keys_of(batch.column("text").slice(a, b - a)), return_counts=True))
+                kept.append(summed(columns_of(batch.column("text").slice(a, b - a))))
                 if sum(len(x[0]) for x in kept) > _FLUSH:
                     yield from flush()
         if kept:
@@ -94,17 +119,19 @@ def _count(keys_of: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.R
     return count
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    return texts.select("text").mapInArrow(_count(keys_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _counted(texts: DataFrame, columns_of: Callable[[pa.Array], list[np.ndarray]], *names: str) -> DataFrame:
+    schema = ", ".join(f"{x} long" for x in [*names, "n"])
+    return texts.select("text").mapInArrow(_count(columns_of, list(names)), schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _kinds(counts: DataFrame) -> dict[int, int]:
-    return {r[0]: r[1] for r in counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*")).collect()}
+def _with_codes(table: DataFrame, column: str, frequent: DataFrame, rarer: DataFrame) -> DataFrame:
+    """``table`` joined with what is known about the codes in a column; only the frequent ones are broadcast."""
+    common = table.where(F.col(column) >= 0).join(F.broadcast(frequent), column)
+    return common.unionByName(table.where(F.col(column) < 0).join(rarer.hint("merge"), column))
 
 
-def _rare_key(hashes: np.ndarray) -> np.ndarray:
-    """Join keys of words below zero; keys of pairs are zero or more."""
-    return -(hashes >> np.uint64(1)).astype(np.int64) - 1
+def _kinds(counts: DataFrame) -> dict[int, int]:
+    return {r[0]: r[1] for r in counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*")).collect()}
 
 
 def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> DataFrame:
@@ -116,7 +143,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
     Without training texts every token is the unseen event, at no cost.
     """
     spark = docs.sparkSession
-    words = stored(_counted(training, lambda text: _tokens(text)[0].view(np.int64)), "word-counts")
+    words = stored(_counted(training, lambda text: [_tokens(text)[0].view(np.int64)], "key"), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factors = discounts(_kinds(words))
     low = [F.when(F.col("n") == r, float(factors[r])) for r in range(1, _DISCOUNTED + 1)]
@@ -137,40 +164,40 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
     single = np.where(counts > 0, np.log10(np.maximum(_discounted(counts, factors) * scale / max(total, 1), 1e-300)), unseen)
     size, shared = len(frequent), spark.sparkContext.broadcast(frequent)
 
-    def pair_keys(text: pa.Array) -> np.ndarray:
-        place, before = _places(shared.value, _tokens(text)[0])
-        both = (place >= 0) & (before >= 0)
-        return before[both] * size + place[both]
+    def pairs_of(text: pa.Array) -> list[np.ndarray]:
+        word, before = _codes(shared.value, _tokens(text)[0])
+        return [_pair_keys(before, word, size), before, word]
 
-    every_pair = _counted(training, pair_keys)
-    pairs = stored(every_pair, "pair-counts")
+    pairs = stored(_counted(training, pairs_of, "before", "word"), "pair-counts")
     pair_factors = discounts(_kinds(pairs))
-    # The start of a text is as frequent as its end.
-    contexts = np.append(counts, counts[np.searchsorted(frequent, _END)])
-    vocabulary = spark.createDataFrame(
-        pa.table({"place": np.arange(size + 1), "count": contexts, "single": np.append(single, 0.0)})
-    )
     low = [F.when(F.col("n") == r, float(pair_factors[r])) for r in range(1, _DISCOUNTED + 1)]
-    likely = (
-        pairs.where("n > 1")
-        .select("key", "n", F.floor(F.col("key") / size).alias("before"), (F.col("key") % size).alias("place"))
-        .join(F.broadcast(vocabulary.drop("count")), "place")
-        .join(F.broadcast(vocabulary.select(F.col("place").alias("before"), "count")), "before")
-        .select("key", "before", "single", (F.col("n") * F.coalesce(*low, F.lit(1.0)) / (F.col("count") + 1)).alias("p"))
+    rarer = words.where(~is_frequent).select(
+        (-F.shiftrightunsigned("key", 1) - 1).alias("word"), F.log10(worth * scale).alias("single"), "n"
     )
-    sums = likely.groupBy("before").agg(F.sum("p").alias("p"), F.sum(F.pow(F.lit(10.0), "single")).alias("q")).toArrow()
+    vocabulary = spark.createDataFrame(pa.table({"word": np.arange(size), "single": single}))
+    worths = pairs.withColumn("worth", F.col("n") * F.coalesce(*low, F.lit(1.0)))
+    likely = _with_codes(worths, "word", vocabulary, rarer.drop("n"))
+    # Every token but an end has one after it, so the pairs of a context add up to its count.
+    left = 1 - F.sum("worth") / (F.sum("n") + 1)
+    open_ = 1 - F.sum(F.pow(F.lit(10.0), "single"))
+    weight = F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(open_, F.lit(1e-12)))
+    contexts = stored(likely.groupBy("before").agg((F.sum("n") + 1).alias("count"), weight.alias("weight")), "contexts")
+    common_contexts, rarer_contexts = contexts.where("before >= 0"), contexts.where("before < 0")
+    rows = common_contexts.toArrow()
     weights = np.zeros(size + 1)
-    left, open_ = 1 - sums["p"].to_numpy(), 1 - sums["q"].to_numpy()
-    weights[sums["before"].to_numpy()] = np.log10(np.maximum(left, 1e-12) / np.maximum(open_, 1e-12))
-
-    context_weights = spark.createDataFrame(pa.table({"before": np.arange(size + 1), "weight": weights}))
-    corrections = likely.join(F.broadcast(context_weights), "before").select(
-        "key", (F.log10("p") - F.col("weight") - F.col("single")).alias("more"), F.lit(0.0).alias("more_base"), F.lit(0).alias("more_known")
-    )
-    corrections = corrections.unionAll(
-        words.where(~is_frequent).select(
-            (-F.shiftrightunsigned("key", 1) - 1).alias("key"), F.log10(worth * scale) - unseen, F.log10(F.col("n") + 1), F.lit(1)
-        )
+    weights[rows["before"].to_numpy()] = rows["weight"].to_numpy()
+
+    def correction(before: Column, word: Column, more: Column, base: Column = F.lit(0.0), known: int = 0) -> list[Column]:
+        key = _pair_key(before.cast("long"), word.cast("long"), size)
+        return [key.alias("key"), more.alias("more"), base.alias("more_base"), F.lit(known).alias("more_known")]
+
+    before, word, any_token = F.col("before"), F.col("word"), F.lit(size + 1)
+    more = F.log10(F.col("worth") / F.col("count")) - F.col("weight") - F.col("single")
+    corrections = (
+        _with_codes(likely, "before", common_contexts, rarer_contexts)
+        .select(correction(before, word, more))
+        .unionAll(rarer.select(correction(any_token, word, F.col("single") - unseen, F.log10(F.col("n") + 1), 1)))
+        .unionAll(rarer_contexts.select(correction(before, any_token, F.col("weight"))))
     )
     tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0))
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -191,7 +218,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
 
 
 def _parts(tables, unseen: float):
-    """Each text's pairs of frequent words and its rarer words; its first row has the sums over its tokens."""
+    """Each text's pairs, rarer words and rarer contexts; its first row has the sums over its tokens."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, single, weights, base, known = tables.value
@@ -199,20 +226,25 @@ def _parts(tables, unseen: float):
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 tokens, row = _tokens(batch.column("text").slice(a, b - a))
-                place, before = _places(frequent, tokens)
-                common, n = place >= 0, b - a
-                score = np.where(common, single[place], unseen) + np.where(before >= 0, weights[before], 0.0)
+                word, before = _codes(frequent, tokens)
+                common, follows, n = word >= 0, before >= 0, b - a
+                place = np.where(common, word, 0)
+                score = np.where(common, single[place], unseen) + np.where(follows, weights[np.where(follows, before, 0)], 0.0)
                 sums = [
                     np.bincount(row, score, n),
                     np.bincount(row[common], base[place[common]], n),
                     np.bincount(row[common], known[place[common]], n).astype(np.int32),
                     np.bincount(row, minlength=n).astype(np.int32),
                 ]
-                both = common & (before >= 0)
-                names, at = np.unique(
-                    np.concatenate([before[both] * size + place[both], _rare_key(tokens[~common])]), return_inverse=True
-                )
-                rows, times = np.unique(np.concatenate([row[both], row[~common]]) * len(names) + at, return_counts=True)
+                any_token = np.full(len(tokens), size + 1)
+                keys = [
+                    _pair_keys(before, word, size),
+                    _pair_keys(any_token[~common], word[~common], size),
+                    _pair_keys(before[~follows], any_token[~follows], size),
+                ]
+                names, at = np.unique(np.concatenate(keys), return_inverse=True)
+                rows = np.concatenate([row, row[~common], row[~follows]])
+                rows, times = np.unique(rows * len(names) + at, return_counts=True)
                 rows, at = np.divmod(rows, len(names))
                 first = np.flatnonzero(np.diff(rows, prepend=-1))
                 columns = [batch.column("doc_id").slice(a, n).take(pa.array(rows)), pa.array(names[at]), pa.array(times.astype(np.int32))]

@@ -274,6 +274,43 @@ def test_katz_probabilities_of_all_short_texts_sum_to_almost_one(spark):
     assert 0.95 < total <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("rare", [katz.RARE, 0.02, 1.0])
+def test_katz_uses_every_pair_however_rare_its_words(spark, rare):
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"w{int(x)}" for x in draw.pareto(0.7, 12) if x < 500) for _ in range(300)]
+    train, singles, pairs = texts[:200], Counter(), Counter()
+    for text in train:
+        tokens = [*text.split(), None]
+        singles.update(tokens)
+        pairs.update(zip(["start", *tokens], tokens))
+    contexts = Counter()
+    for (v, _), n in pairs.items():
+        contexts[v] += n
+
+    def worth(counts):
+        factors = katz.discounts(Counter(counts.values()))
+        return {x: n * (factors[n] if n <= 5 else 1) for x, n in counts.items()}
+
+    total, single, pair = singles.total(), worth(singles), worth(pairs)
+    scale = min(1, total / (total + 1) / (sum(single.values()) / total))
+    single = {w: x * scale / total for w, x in single.items()}
+    unseen, left, open_ = 1 - sum(single.values()), Counter(), Counter()
+    for (v, w), x in pair.items():
+        left[v] += x / (contexts[v] + 1)
+        open_[v] += single[w]
+
+    def score(text):
+        tokens, out = [*text.split(), None], 0
+        for v, w in zip(["start", *tokens], tokens):
+            backed_off = (1 - left[v]) / (1 - open_[v]) * single.get(w, unseen)
+            out += math.log10(pair[v, w] / (contexts[v] + 1) if (v, w) in pair else backed_off)
+        return out
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in katz.score_texts(docs, docs.where("doc_id < 200"), rare).collect()}
+    assert found == pytest.approx({k: score(x) for k, x in enumerate(texts)})
+
+
 def test_discounts_lie_between_zero_and_one():
     for kinds in ({}, {1: 10, 2: 5, 3: 3, 4: 2, 5: 2, 6: 1}, {2: 7}, {1: 1, 6: 50}):
         assert all(0 < d <= 1 for d in katz.discounts(kinds))
