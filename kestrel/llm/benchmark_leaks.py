@@ -5,6 +5,7 @@ MinHash samples per item (the shingles with the smallest hashes) and its own
 number of samples that a document must hold: a document with the wanted share of
 an item's shingles holds fewer with a probability of at most one in a million.
 Every document that passes is then checked against all shingles of the item.
+Items shorter than a shingle are compared with shingles of their own length.
 
 Items are broadcast in blocks of bounded size; every block meets all documents.
 """
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.text_arrays import PUNCTUATION_AND_SPACE, shingles_of, slices, words_of
+from kestrel.llm.text_arrays import PUNCTUATION_AND_SPACE, Words, shingles_of, slices, words_of
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -39,8 +40,8 @@ def samples_needed(samples: int, threshold: float, miss: float = 1e-6) -> int:
     return samples
 
 
-def _shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return shingles_of(words_of(pc.utf8_lower(column), PUNCTUATION_AND_SPACE), size)
+def _words(column: pa.Array) -> Words:
+    return words_of(pc.utf8_lower(column), PUNCTUATION_AND_SPACE)
 
 
 class ItemIndex:
@@ -48,9 +49,15 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], size: int = SHINGLE, threshold: float = THRESHOLD):
         self.size, self.threshold = size, threshold
-        hashes, rows = _shingles(pa.array(texts, pa.string()), size)
+        words = _words(pa.array(texts, pa.string()))
+        lengths = np.diff(words.rows)
+        hashes, rows = shingles_of(words, size)
         sets = [np.unique(hashes[a:b]) for a, b in zip(rows[:-1], rows[1:])]
-        kept = [k for k, s in enumerate(sets) if len(s)]
+        kept = np.flatnonzero(lengths >= size)
+        self.shorter = []
+        for length in range(1, size):
+            if len(own := np.flatnonzero(lengths == length)):
+                self.shorter.append(ItemIndex([ids[k] for k in own], [texts[k] for k in own], length, threshold))
         self.ids, self.sets = [ids[k] for k in kept], [sets[k] for k in kept]
         self.needed = np.ones(len(kept), np.int64)
         samples = []
@@ -71,8 +78,16 @@ class ItemIndex:
 
     def find(self, column: pa.Array) -> list[list[tuple[int, float]]]:
         """For each text, the items it contains and the share of their shingles found."""
-        found: list[list[tuple[int, float]]] = [[] for _ in range(len(column))]
-        hashes, rows = _shingles(column, self.size)
+        return self._find(_words(column))
+
+    def _find(self, words: Words) -> list[list[tuple[int, float]]]:
+        found: list[list[tuple[int, float]]] = [[] for _ in range(len(words.rows) - 1)]
+        for index in self.shorter:
+            for hits, more in zip(found, index._find(words)):
+                hits += more
+        if not self.ids:
+            return found
+        hashes, rows = shingles_of(words, self.size)
         maybe = np.flatnonzero(self.quick[hashes >> np.uint64(44)])
         first = np.searchsorted(self.samples, hashes[maybe], "left")
         many = np.searchsorted(self.samples, hashes[maybe], "right") - first
@@ -104,7 +119,7 @@ def items_in(text: Column | str, items: DataFrame, size: int = SHINGLE, threshol
 
     An item counts if the text has at least ``threshold`` of its distinct shingles
     of ``size`` words; case and punctuation don't matter.  An item with fewer words
-    only matches a text that consists of it.  Null and empty texts contain nothing,
+    counts if the text has it as a whole.  Null and empty texts contain nothing,
     and null or empty items are in nothing.
     """
     spark = items.sparkSession

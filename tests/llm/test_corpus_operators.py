@@ -390,6 +390,9 @@ def test_test_items_are_found_inside_long_texts(spark, odd, none):
     for block in (50_000, 2):
         found = docs.select("doc_id", benchmark_leaks.items_in(docs["text"], items, block=block).alias("x")).collect()
         assert {r.doc_id: [i.item_id for i in r.x] for r in found} == {1: [1], 2: [1], 3: [], 4: [], 5: [], 6: [4]}
+    short = spark.createDataFrame([(k, " ".join(item[:k])) for k in range(1, 7)] + [(7, "word3 word2"), (8, "n")], "item_id long, text string")
+    found = docs.select("doc_id", benchmark_leaks.items_in(docs["text"], short).alias("x")).collect()
+    assert {r.doc_id: sorted(i.item_id for i in r.x) for r in found} == {k: [*range(1, 7)] if k < 4 else [] for k in range(1, 7)}
     empty = items.limit(0)
     assert odd.select(benchmark_leaks.items_in(odd["text"], empty).alias("x")).where("size(x) > 0").count() == 0
     assert none.select(benchmark_leaks.items_in(none["text"], items)).count() == 0
