@@ -170,3 +170,39 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         room = np.repeat(words.rows[1:], counts)[:windows] - np.arange(windows)
         out[whole] = mix(value[room >= size])
     return out, offsets
+
+
+#: Distinct rows that a task gathers before it passes their counts on.
+_GATHERED = 3_000_000
+
+
+def _pick(column: np.ndarray | pa.Array, at: np.ndarray) -> np.ndarray | pa.Array:
+    return column.take(pa.array(at)) if isinstance(column, pa.Array) else column[at]
+
+
+def _summed(columns: list, times: np.ndarray | None = None) -> list:
+    _, first, at = np.unique(columns[0], return_index=True, return_inverse=True)
+    return [*(_pick(x, first) for x in columns), np.bincount(at, times, len(first)).astype(np.int64)]
+
+
+def count_rows(found: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts ``n`` of the distinct rows in ``found``, which gives columns for one slice of text after another.
+
+    The first column tells the rows apart and the others follow from it; the last ``names`` are returned.
+    Counts are summed up within the task, so that a frequent row crosses the network a few times at most.
+    """
+    kept: list[list] = []
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        joined = [pa.concat_arrays(x) if isinstance(x[0], pa.Array) else np.concatenate(x) for x in zip(*kept)]
+        kept.clear()
+        rows = [x if isinstance(x, pa.Array) else pa.array(x) for x in _summed(joined[:-1], joined[-1])[-len(names) - 1 :]]
+        for k in range(0, len(rows[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([x.slice(k, 100_000) for x in rows], [*names, "n"])
+
+    for columns in found:
+        kept.append(_summed(columns))
+        if sum(len(x[0]) for x in kept) > _GATHERED:
+            yield from flush()
+    if kept:
+        yield from flush()
