@@ -21,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A decimal integer, optionally signed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters removed by a Java-style trim: everything up to and including U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +38,7 @@ def split_fields(text: Column | str, sep: str) -> Column:
         raise ValueError("separator must be one character")
     text = _col(text)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(text, f"{esc}+\\z", "")
+    stripped = F.rtrim(text, F.lit(sep))
     empty = F.array().cast("array<string>")
     return (
         F.when(text.isNull(), empty)
@@ -64,7 +64,7 @@ def is_hashtag(token: Column | str) -> Column:
 
 def java_trim(text: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020 (tabs, CR and spaces)."""
-    return F.regexp_replace(_col(text), _EDGE_CONTROL, "")
+    return F.btrim(_col(text), F.lit(_EDGE_CONTROL))
 
 
 def is_decimal(text: Column | str) -> Column:

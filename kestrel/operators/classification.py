@@ -18,7 +18,8 @@ the driver in a single stage; with many, a grouped sum on the executors
 reduces them to at most ``buckets`` values first.  Nothing the driver holds
 grows with the number of rows.
 
-``linear_svc`` fits the same objective family with Spark ML's ``LinearSVC``.
+``linear_svc`` fits the same objective family with Spark ML's ``LinearSVC``, and
+``kestrel.operators.model_choice`` many such models at once.
 """
 
 from __future__ import annotations
@@ -29,15 +30,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import Bucketizer, CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from kestrel.functions.hashing import DEFAULT_BUCKETS, split_value, term_bucket
 from kestrel.functions.text import tokens
+from kestrel.operators.clustering import with_sparse_vectors
 from kestrel.operators.prefix import exclusive_prefix
+from kestrel.session import work_path
 
 SPLIT_SEED = 123
 TRAIN_FRACTION = 0.6
@@ -219,6 +221,30 @@ def roc_area(scored: DataFrame, score: str = "margin", label: str = "label", blo
     return float(row["wins"]) / (float(row["p"]) * float(row["q"]))
 
 
+def roc_areas(scored: DataFrame, by: list[str], score: str = "margin", label: str = "label", blocks: int = 64) -> DataFrame:
+    """``by, positives, negatives, roc_area``: the exact area of each group, null where one class is missing.
+
+    As in ``roc_area``, tied scores count one half.  Each group's scores are cut into ``blocks`` at its own
+    quantiles, so a large group is spread over as many tasks.
+    """
+    per = scored.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+    )
+    shares = [k / blocks for k in range(1, blocks)]
+    cuts = per.groupBy(*by).agg(F.percentile_approx("score", shares, 100 * blocks).alias("cuts"))
+    placed = per.join(cuts, by).withColumn("block", F.size(F.filter("cuts", lambda c: c < F.col("score")))).drop("cuts")
+    earlier = (Window.unboundedPreceding, -1)
+    inside = F.sum("neg").over(Window.partitionBy(*by, "block").orderBy("score").rowsBetween(*earlier))
+    before = F.sum("neg").over(Window.partitionBy(*by).orderBy("block").rowsBetween(*earlier))
+    offsets = placed.groupBy(*by, "block").agg(F.sum("neg").alias("neg")).select(*by, "block", before.alias("before"))
+    below = F.coalesce("inside", F.lit(0)) + F.coalesce("before", F.lit(0))
+    wins = F.sum(F.col("pos") * (below + F.col("neg") / 2.0))
+    ranked = placed.withColumn("inside", inside).join(offsets, [*by, "block"])
+    areas = ranked.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), wins.alias("wins"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return areas.select(*by, "positives", "negatives", F.when(pairs > 0, F.col("wins") / pairs).alias("roc_area"))
+
+
 def roc_area_binned(scored: DataFrame, score: str = "margin", label: str = "label", bins: int = 1000) -> float | None:
     """ROC area from a curve down-sampled to at most ``bins`` thresholds.
 
@@ -253,32 +279,13 @@ def linear_svc(
 ) -> DataFrame:
     """Fit ``LinearSVC`` (hinge loss + reg/2 |w|^2, no intercept, no standardisation) and score ``test``.
 
-    Sparse vectors are built JVM-side by ``CountVectorizer`` over the bucket
-    numbers as terms: its vocabulary is a permutation of the buckets, which
-    changes no margin of a linear model.  The training vectors are cached for
-    the optimiser's passes and released once the model is fitted.  The optimiser
-    stops at its tolerance, usually long before ``max_iter``.
+    The training rows are stored as sparse vectors, which the optimiser reads from memory in
+    its passes.  It stops at its tolerance, usually long before ``max_iter``.
     """
-
-    def as_terms(df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "_terms",
-            F.flatten(F.transform(F.arrays_zip("indices", "values"), lambda e: F.array_repeat(e["indices"].cast("string"), e["values"].cast("int")))),
-        )
-
-    train_t = as_terms(train).select("line_id", "label", "_terms").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vocab = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=buckets, minDF=1.0).fit(train_t)
-        fitted = LinearSVC(
-            featuresCol="features", labelCol="label", regParam=reg, fitIntercept=False, standardization=False, maxIter=max_iter
-        ).fit(vocab.transform(train_t))
-    finally:
-        train_t.unpersist()
-    scored = fitted.transform(vocab.transform(as_terms(test)))
-    margin = vector_to_array("rawPrediction")[1]
-    return scored.select(
-        "line_id",
-        F.col("label").cast("int").alias("label"),
-        margin.alias("margin"),
-        F.when(margin > 0, F.lit(1)).otherwise(F.lit(0)).alias("predicted"),
-    )
+    spark = train.sparkSession
+    one_based = train.select("label", F.transform("indices", lambda i: i + 1).alias("indices"), "values")
+    vectors = with_sparse_vectors(one_based, buckets, work_path(spark, "training-vectors"))
+    svc = LinearSVC(regParam=reg, fitIntercept=False, standardization=False, maxIter=max_iter)
+    weights = svc.fit(vectors.select("label", "features")).coefficients.toArray()
+    scored = test.select("line_id", F.col("label").cast("int").alias("label"), margins(test, weights).alias("margin"))
+    return scored.withColumn("predicted", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(0)))

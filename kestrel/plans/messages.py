@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import lateness, trends
+from kestrel.operators import lateness, surges, trends
 from kestrel.operators.influence import influence
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -82,6 +82,11 @@ def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.resent_messages(read_table(spark, tables_dir, "posts"))
 
 
+def hashtag_surges(spark: SparkSession, tables_dir: str, at_least: int = 5, factor: int = 3) -> DataFrame:
+    """Hashtags far more frequent in a window than in the minute before: ``window_start, window_end, token, n, before``."""
+    return surges.hashtag_surges(surges.slot_counts(load_messages(spark, tables_dir)), at_least, factor)
+
+
 def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mentioned handle with its links, their distinct senders and its rank by influence."""
     return influence(load_messages(spark, tables_dir), work_path(spark, "mention-influence"))
@@ -187,6 +192,16 @@ SELECT msg_id, count(*)::BIGINT AS copies, count(DISTINCT (ts, value)) = 1 AS sa
 FROM posts GROUP BY msg_id HAVING count(*) >= 2
 """
 
+HASHTAG_SURGES_SQL = f"""
+WITH counts AS ({WINDOW_HASHTAG_COUNTS_SQL}),
+tok AS (SELECT ts, unnest({_TOKENS}) AS token FROM (SELECT msg_id, any_value(ts) AS ts, any_value(value) AS value FROM posts GROUP BY msg_id)),
+earlier AS (SELECT c.window_start, c.token, count(t.ts)::BIGINT AS before FROM counts c LEFT JOIN tok t
+            ON t.token = c.token AND t.ts < c.window_start AND t.ts >= c.window_start - INTERVAL 60 SECOND
+            WHERE c.n >= 5 GROUP BY ALL)
+SELECT c.window_start, c.window_end, c.token, c.n, e.before
+FROM counts c JOIN earlier e USING (window_start, token) WHERE c.n >= 5 AND c.n * 10 > e.before * 3
+"""
+
 MESSAGE_WINDOW_TRENDS_SQL = f"""
 WITH {_MESSAGES}, {_WINDOWED},
 tok AS (SELECT window_start, unnest({_TOKENS}) AS token FROM win),

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.hashing import split_value
 from kestrel.functions.text import is_hashtag, split_fields, tokens
 from kestrel.operators import classification as clf
+from kestrel.operators.model_choice import fold_areas, train_folds
 from kestrel.operators.trends import distinct_messages
 from kestrel.session import work_path
 from kestrel.sinks.files import write_table
@@ -123,6 +125,28 @@ def linear_svc_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.linear_svc(features.where(F.col("part") == "train"), features.where(F.col("part") == "test"))
 
 
+def review_penalty_choice(
+    spark: SparkSession, tables_dir: str, penalties: tuple[float, ...] = (0.001, 0.01, 0.1), folds: int = 5
+) -> DataFrame:
+    """The sentiment model's penalty by cross-validation: the ROC area of every penalty and fold.
+
+    ``penalty, fold, positives, negatives, roc_area, chosen``: ``chosen`` marks the penalty with the highest
+    mean area.  A review's fold depends on its text, so copies stay together and no model is tested on
+    a text that it has seen.
+    """
+    fold = F.floor(folds * split_value("text", clf.SPLIT_SEED)).cast("int").alias("fold")
+    reviews = accepted_lines(spark, tables_dir).select(F.col("label").cast("double"), fold, tokens("text").alias("words"))
+    rows = clf.with_sparse_counts(reviews, F.col("words"), BUCKETS).drop("words")
+    weights = train_folds(rows, list(penalties), folds, BUCKETS)
+    found = {(r.penalty, r.fold): r for r in fold_areas(rows, list(penalties), folds, weights).collect()}
+    areas = {p: [r.roc_area for k in range(folds) if (r := found.get((p, k))) and r.roc_area is not None] for p in penalties}
+    means = {p: sum(a) / len(a) for p, a in areas.items() if a}
+    best = max(means, key=means.get, default=None)
+    none = (0, 0, None)
+    table = [(p, k, *(found[p, k][2:] if (p, k) in found else none), p == best) for p in penalties for k in range(folds)]
+    return spark.createDataFrame(table, "penalty double, fold int, positives long, negatives long, roc_area double, chosen boolean")
+
+
 def review_sentiment_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole sentiment job: quarantine, featurise, split, train, score, report ROC area.
 

@@ -1,5 +1,7 @@
 """Tokenising, tag tests, number checks and hashing expressions."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,13 @@ def test_trailing_separators_before_a_line_end_are_kept(spark):
     assert one(spark, split_fields(F.col("v"), ","), ",\r") == ["", "\r"]
     assert one(spark, split_fields(F.col("v"), "\t"), "x\t\n") == ["x", "\n"]
     assert one(spark, finite_double(F.col("v")), "12.5\n") is None
+
+
+def test_long_runs_of_separators_are_split_in_linear_time(spark):
+    """Made up: 200,000 spaces inside, as many at the end, and control characters around."""
+    gap = " " * 200_000
+    df = spark.createDataFrame([(f"a{gap}b{gap}", f"\t{gap}a{gap}b\r\n{gap}")], "x string, y string")
+    start = time.monotonic()
+    row = df.select(tokens("x").alias("t"), java_trim("y").alias("y")).first()
+    assert (len(row.t), row.t[0], row.t[-1], row.y) == (200_001, "a", "b", f"a{gap}b")
+    assert time.monotonic() - start < 10
