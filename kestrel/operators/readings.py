@@ -165,3 +165,28 @@ def hourly_temperatures_by_city(stations: DataFrame, fault: float = 999.9) -> Da
         F.avg("temperature").alias("mean_temp"),
         F.max("temperature").alias("max_temp"),
     )
+
+
+def sensor_check(stations: DataFrame, fault: float = 999.9) -> DataFrame:
+    """Faulty readings and bias of every station: ``station_id, readings, faulty, bias``.
+
+    A reading is valid with an hour from 0 to 23 and a finite temperature other than the sensors' fault
+    code.  ``bias`` is the mean distance of a station's valid readings from the median of its city (in lower
+    case, without outer spaces) at that hour; it is null without valid readings or without a city.  Medians
+    are taken from the counts of distinct temperatures, so a large city is summed up before the shuffle.
+    """
+
+    def is_valid(m: Column) -> Column:
+        t = m["temperature"]
+        valid = m["time"].between(0, 23) & (F.abs(t) < F.lit(float("inf"))) & ~F.isnan(t) & (t != fault)
+        return F.coalesce(valid, F.lit(False))
+
+    listed = F.coalesce("measurements", _empty_like_measurements())
+    checked = stations.select("station_id", F.lower(F.trim("city")).alias("city"), F.size(listed).cast("long").alias("readings"), F.filter(listed, is_valid).alias("valid"))
+    flat = checked.where("city is not null").select("station_id", "city", F.explode("valid").alias("m")).select("station_id", "city", F.col("m.time").alias("hour"), "m.temperature")
+    normal = flat.groupBy("city", "hour").agg(F.percentile("temperature", F.lit(0.5)).alias("normal"))
+    hourly = flat.groupBy("station_id", "city", "hour").agg(F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n"))
+    off = F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")
+    bias = hourly.join(normal, ["city", "hour"]).groupBy("station_id").agg(off.alias("bias"))
+    faulty = (F.col("readings") - F.size("valid")).alias("faulty")
+    return checked.select("station_id", "readings", faulty).join(bias, "station_id", "left")

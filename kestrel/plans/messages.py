@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import lateness, surges, trends
+from kestrel.operators import lateness, relations, surges, trends
 from kestrel.operators.influence import influence
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
@@ -92,6 +92,16 @@ def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return influence(load_messages(spark, tables_dir), work_path(spark, "mention-influence"))
 
 
+def mention_replies(spark: SparkSession, tables_dir: str, limit_seconds: int = 60) -> DataFrame:
+    """How many messages call each handle, how many it answers within the limit, and after how many seconds."""
+    return relations.mention_replies(load_messages(spark, tables_dir), limit_seconds)
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every hashtag the ones most closely related to it, by the messages that use both."""
+    return relations.related_hashtags(load_messages(spark, tables_dir), k)
+
+
 def message_window_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window from the first to the last busy one: totals, distinct tags, top hashtag."""
     posts = read_table(spark, tables_dir, "posts")
@@ -192,6 +202,30 @@ SELECT msg_id, count(*)::BIGINT AS copies, count(DISTINCT (ts, value)) = 1 AS sa
 FROM posts GROUP BY msg_id HAVING count(*) >= 2
 """
 
+MENTION_REPLIES_SQL = f"""
+WITH {_MESSAGES},
+words AS (SELECT msg_id, ts, list_filter({_TOKENS}, lambda t: t <> '') AS w FROM msgs),
+calls AS (SELECT DISTINCT msg_id, ts, w[1] AS caller, unnest(list_filter(w[2:], lambda t: starts_with(t, '@'))) AS called
+          FROM words WHERE starts_with(w[1], '@')),
+others AS (SELECT * FROM calls WHERE caller <> called),
+waits AS (SELECT c.msg_id, c.called, (min(epoch_us(a.ts)) - any_value(epoch_us(c.ts))) / 1000000.0 AS wait
+          FROM others c LEFT JOIN others a ON a.caller = c.called AND a.called = c.caller
+               AND a.ts > c.ts AND a.ts <= c.ts + INTERVAL 60 SECOND
+          GROUP BY c.msg_id, c.called)
+SELECT called AS handle, count(*)::BIGINT AS calls, count(wait)::BIGINT AS answered, avg(wait) AS mean_wait FROM waits GROUP BY called
+"""
+
+RELATED_HASHTAGS_SQL = f"""
+WITH {_MESSAGES},
+tags AS (SELECT DISTINCT msg_id, token FROM (SELECT msg_id, unnest({_TOKENS}) AS token FROM msgs) WHERE starts_with(token, '#')),
+used AS (SELECT token, count(*) AS n FROM tags GROUP BY token),
+pairs AS (SELECT a.token, b.token AS related, count(*)::BIGINT AS together
+          FROM tags a JOIN tags b ON a.msg_id = b.msg_id AND a.token <> b.token GROUP BY ALL),
+scored AS (SELECT p.*, together / (a.n + b.n - together) AS similarity
+           FROM pairs p JOIN used a ON a.token = p.token JOIN used b ON b.token = p.related)
+SELECT * FROM (SELECT *, rank() OVER (PARTITION BY token ORDER BY similarity DESC)::INTEGER AS rank FROM scored) WHERE rank <= 10
+"""
+
 HASHTAG_SURGES_SQL = f"""
 WITH counts AS ({WINDOW_HASHTAG_COUNTS_SQL}),
 tok AS (SELECT ts, unnest({_TOKENS}) AS token FROM (SELECT msg_id, any_value(ts) AS ts, any_value(value) AS value FROM posts GROUP BY msg_id)),

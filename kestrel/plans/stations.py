@@ -55,6 +55,11 @@ def city_hourly_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.hourly_temperatures_by_city(load_stations(spark, tables_dir))
 
 
+def station_sensor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's faulty readings, and how far the others lie from what its city usually has at that hour."""
+    return readings.sensor_check(load_stations(spark, tables_dir))
+
+
 def band_counts_by_city(spark: SparkSession, tables_dir: str, target: float = TARGET, tol: float = TOLERANCE) -> DataFrame:
     """Per city exactly as stored: its stations and its in-band readings."""
     return readings.band_counts_by_city(load_stations(spark, tables_dir), target, tol)
@@ -124,6 +129,18 @@ FROM flat WHERE m.time BETWEEN 0 AND 23 AND isfinite(m.temperature) AND m.temper
 GROUP BY 1, 2
 """
 
+STATION_SENSOR_CHECK_SQL = f"""
+WITH {_FLAT},
+valid AS (SELECT station_id, lower(trim(city, ' ')) AS city, m.time AS hour, m.temperature AS t FROM flat
+          WHERE m.time BETWEEN 0 AND 23 AND isfinite(m.temperature) AND m.temperature <> 999.9),
+normal AS (SELECT city, hour, median(t) AS normal FROM valid GROUP BY ALL),
+bias AS (SELECT station_id, avg(t - normal) AS bias FROM valid JOIN normal USING (city, hour) GROUP BY station_id),
+good AS (SELECT station_id, count(*) AS n FROM valid GROUP BY station_id)
+SELECT station_id, coalesce(len(measurements), 0)::BIGINT AS readings,
+       (coalesce(len(measurements), 0) - coalesce(n, 0))::BIGINT AS faulty, bias
+FROM stations LEFT JOIN good USING (station_id) LEFT JOIN bias USING (station_id)
+"""
+
 BAND_COUNTS_BY_CITY_SQL = f"""
 SELECT city, count(*)::BIGINT AS stations,
        coalesce(sum(len(list_filter(coalesce(measurements, []), lambda m: coalesce({_IN_BAND}, false)))), 0)::BIGINT AS matched

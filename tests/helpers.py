@@ -13,7 +13,8 @@ TABLES = ("posts", "geo_lines", "review_lines", "vector_lines", "stations", "swa
 
 def normalise(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6) + 0.0
+        # Rounded twice, so that values which differ in their last bits don't part at a half.
+        return "nan" if math.isnan(value) else round(round(value, 9), 6) + 0.0
     if isinstance(value, datetime.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)

@@ -43,3 +43,20 @@ def test_linear_svc_meets_the_quality_floor(spark, data_root):
     area = clf.roc_area(scored.withColumn("label", F.col("label").cast("double")))
     assert area >= 0.7
     assert scored.where(F.col("predicted") != F.when(F.col("margin") > 0, 1).otherwise(0)).count() == 0
+
+
+def test_spam_is_found_by_text_and_place(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    out = f"{checkpoint_dir(spark)}/spam-{uuid.uuid4().hex}"
+    scores = geo.spam_detector(spark, tables, out_dir=out)
+    lines = read_table(spark, tables, "geo_lines")
+    rows = scores.join(geo.accepted_lines(spark, tables), "line_id").join(lines, "line_id").persist()
+    assert rows.count() == scores.count() and rows.where("score < 0 or score > 1").count() == 0
+    assert rows.where("(part = 'test') != coalesce(flag in ('0', '1'), false)").count() == 0
+    area = clf.roc_area(rows.where("part = 'test'").withColumn("label", F.col("flag").cast("double")), "score")
+    assert area >= 0.65
+    (report,) = read_text_lines(spark, f"{out}/report").collect()
+    assert report.line == f"ROC area of the test lines: {area}"
+    # Equal texts at equal places have equal scores, whatever their flags.
+    alike = rows.groupBy("text", "x", "y").agg((F.max("score") - F.min("score")).alias("gap"))
+    assert alike.where("gap > 1e-9").count() == 0
