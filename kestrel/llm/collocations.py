@@ -33,6 +33,8 @@ BITS = 1 << 28
 #: Words with a smaller share of all words are joined instead of broadcast, so 2**16 are broadcast at most.
 RARE = 2.0**-16
 
+#: Bytes of text handled at once; each gives several phrases for every word.
+_SLICE = 400_000
 _SPACE = b" \t"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = np.isin(np.arange(256), list(_BREAKS))
@@ -49,7 +51,7 @@ def _language_hashes(lang: pa.Array) -> np.ndarray:
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For every slice of text: its words, their keys, their languages and whether each is followed in its piece."""
     for batch in batches:
-        for start, stop in slices(batch.column("text")):
+        for start, stop in slices(batch.column("text"), _SLICE):
             text, lang = (batch.column(x).slice(start, stop - start) for x in ("text", "lang"))
             words = words_of(text, _SEPARATORS)
             data, _ = byte_view(text)

@@ -173,7 +173,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Distinct rows that a task gathers before it passes their counts on.
-_GATHERED = 1_000_000
+_GATHERED = 300_000
 
 
 def _pick(column: np.ndarray | pa.Array, at: np.ndarray) -> np.ndarray | pa.Array:
