@@ -44,11 +44,10 @@ def fingerprint_vectors(texts: DataFrame, keys: list[str], text: str = "text") -
     """
     equal = [f"e{k}" for k in range(2 * _EQUAL_HASHES)]
     paragraphs = texts.select(*keys, F.explode(F.split(text, "\n")).alias("paragraph"))
-    phrases = paragraphs.select(
-        *keys,
-        *[lane.alias(name) for name, lane in zip(equal, _paragraph_lanes(F.col("paragraph")))],
-        F.posexplode(F.split("paragraph", _PHRASE_END)).alias("at", "phrase"),
-    ).select(
+    # A paragraph is hashed before it is split, so once and not for each of its phrases.
+    lanes = [lane.alias(name) for name, lane in zip(equal, _paragraph_lanes(F.col("paragraph")))]
+    hashed = paragraphs.select(*keys, *lanes, F.split("paragraph", _PHRASE_END).alias("phrases"))
+    phrases = hashed.select(*keys, *equal, F.posexplode("phrases").alias("at", "phrase")).select(
         *keys, "at", *equal, *[F.xxhash64(F.lit(100 + k), F.lower("phrase")).alias(f"h{k}") for k in range(_COUNT_HASHES)]
     )
     whole = [F.sum(F.when(F.col("at") == 0, F.col(name)).otherwise(0)).bitwiseAND(_LOW_HALF) for name in equal]
@@ -90,7 +89,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     needed.  The result stays partitioned by ``block``.
     """
     spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Blocks are dealt out by hash; with several for each task, tasks get about as much text each.
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = quantile_blocks(docs, "doc_id", blocks).select("block", "doc_id", "text", F.lit(0).alias("lent"))
     # One row per block: the highest id of the block below it, or of the highest block.
     below = Window.orderBy("block")
