@@ -10,11 +10,11 @@ never seen in it by their own probability:
 with ``weight(v)`` such that the probabilities after ``v`` sum to one.  All words
 that training never saw are one event.
 
-Every word and pair of the training texts is counted and stays in tables.  Words
-that make up at least one in 2**20 training tokens (so at most 2**20 of them) are
-also broadcast, which saves joins but changes no score.  A text's score is what its
-frequent words give by themselves, summed up where the text is read, plus a
-correction for every pair, rarer word and rarer context, found by one join.
+Every word and pair of the training texts is counted and stays in tables.  The most
+frequent ones, up to a fixed number, are also broadcast, which saves joins but changes
+no score.  A text's score is what its frequent words and pairs give by themselves,
+summed up where the text is read, plus a correction for every rarer pair, word and
+context, found by one join.
 """
 
 from __future__ import annotations
@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from kestrel.llm.components import stored
 from kestrel.llm.text_arrays import slices, words_of
 
-#: Words with a smaller share of the training tokens are joined instead of broadcast.
-RARE = 2.0**-20
+#: Words and pairs that are broadcast at most (32 MB each); rarer ones are joined.
+WORDS, PAIRS = 1 << 20, 1 << 21
 _DISCOUNTED = 5
 _END = np.uint64(0x5EED0E4D)
 _FLUSH = 3_000_000
 _LOWEST = -(2**63)
+#: From here on, keys of rows without a correction.
+_NOTHING = 2**62
 
 
 def discounts(kinds: dict[int, int]) -> np.ndarray:
@@ -134,7 +136,19 @@ def _kinds(counts: DataFrame) -> dict[int, int]:
     return {r[0]: r[1] for r in counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").agg(F.count("*")).collect()}
 
 
-def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> DataFrame:
+def _least_count(counts: DataFrame, limit: int) -> int:
+    """A count that no more than ``limit`` rows reach, found from the numbers of rows with about equal counts."""
+    size = F.floor(16 * F.log2("n"))
+    least, rows = 2**62, 0
+    for _, low, more in sorted(counts.groupBy(size).agg(F.min("n"), F.count("*")).collect(), reverse=True):
+        rows += more
+        if rows > limit:
+            break
+        least = low
+    return least
+
+
+def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS, pairs_limit: int = PAIRS) -> DataFrame:
     """Log10 probabilities of ``docs(doc_id, text)`` under a model of ``training(text)``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``;
@@ -153,8 +167,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
     scale = min(1.0, total / (total + 1) / seen) if seen else 1.0
     unseen = float(np.log10(1 - seen * scale)) if total else 0.0
 
-    # At most 1 / rare words reach this share of all tokens.
-    is_frequent = (F.col("n") >= rare * total) | (F.col("key") == int(_END))
+    is_frequent = (F.col("n") >= _least_count(words, words_limit)) | (F.col("key") == int(_END))
     rows = words.where(is_frequent).toArrow()
     hashes, counts = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     if not len(hashes):
@@ -193,13 +206,17 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
 
     before, word, any_token = F.col("before"), F.col("word"), F.lit(size + 1)
     more = F.log10(F.col("worth") / F.col("count")) - F.col("weight") - F.col("single")
+    least = _least_count(pairs, pairs_limit)
+    often = _with_codes(likely.where(F.col("n") >= least), "before", common_contexts, rarer_contexts)
+    often = often.select(correction(before, word, more)[:2]).toArrow().sort_by("key")
     corrections = (
-        _with_codes(likely, "before", common_contexts, rarer_contexts)
+        _with_codes(likely.where(F.col("n") < least), "before", common_contexts, rarer_contexts)
         .select(correction(before, word, more))
         .unionAll(rarer.select(correction(any_token, word, F.col("single") - unseen, F.log10(F.col("n") + 1), 1)))
         .unionAll(rarer_contexts.select(correction(before, any_token, F.col("weight"))))
     )
-    tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0))
+    often_keys, often_more = (np.append(often[x].to_numpy(), end) for x, end in (("key", 2**63 - 1), ("more", 0.0)))
+    tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0, often_keys, often_more))
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _parts(tables, unseen), "doc_id long, key long, times int, score double, base double, known int, tokens int"
     )
@@ -218,10 +235,10 @@ def score_texts(docs: DataFrame, training: DataFrame, rare: float = RARE) -> Dat
 
 
 def _parts(tables, unseen: float):
-    """Each text's pairs, rarer words and rarer contexts; its first row has the sums over its tokens."""
+    """Each text's rarer pairs, words and contexts; its first row has the sums over its tokens."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, single, weights, base, known = tables.value
+        frequent, single, weights, base, known, often_keys, often_more = tables.value
         size = len(frequent)
         for batch in batches:
             for a, b in slices(batch.column("text")):
@@ -237,13 +254,20 @@ def _parts(tables, unseen: float):
                     np.bincount(row, minlength=n).astype(np.int32),
                 ]
                 any_token = np.full(len(tokens), size + 1)
+                pairs, at = np.unique(_pair_keys(before, word, size), return_inverse=True)
+                place = np.searchsorted(often_keys, pairs)
+                often = often_keys[place] == pairs
+                sums[0] += np.bincount(row, np.where(often, often_more[place], 0.0)[at], n)
+                rare = ~often[at]
+                # One row stands for the text in the join, also if nothing in it is rare; their keys spread them.
                 keys = [
-                    _pair_keys(before, word, size),
+                    pairs[at[rare]],
                     _pair_keys(any_token[~common], word[~common], size),
                     _pair_keys(before[~follows], any_token[~follows], size),
+                    _NOTHING + a + np.arange(n),
                 ]
                 names, at = np.unique(np.concatenate(keys), return_inverse=True)
-                rows = np.concatenate([row, row[~common], row[~follows]])
+                rows = np.concatenate([row[rare], row[~common], row[~follows], np.arange(n)])
                 rows, times = np.unique(rows * len(names) + at, return_counts=True)
                 rows, at = np.divmod(rows, len(names))
                 first = np.flatnonzero(np.diff(rows, prepend=-1))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import product
@@ -172,6 +173,15 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert (v[0] == v[1]).all() and (v[0] == (v[2] + v[3]) % equal).all() and ((v[4] - v[2]) % equal == v[0]).all()
 
 
+def test_a_long_paragraph_is_fingerprinted_in_linear_time(spark):
+    """Made up: a paragraph of a megabyte with some 40,000 phrases."""
+    docs = spark.createDataFrame([(1, "the kind word. " * 70_000), (2, "short")], "doc_id long, text string")
+    start = time.monotonic()
+    assert fingerprints.fingerprint_edits(docs).count() == 2
+    assert fingerprints.fingerprint_edits(docs).where("doc_id = 1").first().n_chars == 1_050_000
+    assert time.monotonic() - start < 60
+
+
 def test_shared_passages_leave_the_later_document(spark, odd, none):
     def text(name, n):
         return " ".join(f"{name}{k}" for k in range(n))
@@ -274,8 +284,8 @@ def test_katz_probabilities_of_all_short_texts_sum_to_almost_one(spark):
     assert 0.95 < total <= 1 + 1e-9
 
 
-@pytest.mark.parametrize("rare", [katz.RARE, 0.02, 1.0])
-def test_katz_uses_every_pair_however_rare_its_words(spark, rare):
+@pytest.mark.parametrize("words_limit, pairs_limit", [(katz.WORDS, katz.PAIRS), (katz.WORDS, 0), (20, 50), (0, katz.PAIRS), (0, 0)])
+def test_katz_uses_every_pair_however_rare_its_words(spark, words_limit, pairs_limit):
     draw = np.random.default_rng(2)
     texts = [" ".join(f"w{int(x)}" for x in draw.pareto(0.7, 12) if x < 500) for _ in range(300)]
     train, singles, pairs = texts[:200], Counter(), Counter()
@@ -307,7 +317,7 @@ def test_katz_uses_every_pair_however_rare_its_words(spark, rare):
         return out
 
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.score for r in katz.score_texts(docs, docs.where("doc_id < 200"), rare).collect()}
+    found = {r.doc_id: r.score for r in katz.score_texts(docs, docs.where("doc_id < 200"), words_limit, pairs_limit).collect()}
     assert found == pytest.approx({k: score(x) for k, x in enumerate(texts)})
 
 
