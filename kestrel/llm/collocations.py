@@ -34,7 +34,7 @@ BITS = 1 << 28
 RARE = 2.0**-16
 
 #: Bytes of text handled at once; each gives several phrases for every word.
-_SLICE = 400_000
+_SLICE = 200_000
 _SPACE = b" \t"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = np.isin(np.arange(256), list(_BREAKS))

@@ -126,9 +126,14 @@ def _counted(texts: DataFrame, columns_of: Callable[[pa.Array], list[np.ndarray]
     return texts.select("text").mapInArrow(_count(columns_of, list(names)), schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _with_codes(table: DataFrame, column: str, frequent: DataFrame, rarer: DataFrame) -> DataFrame:
-    """``table`` joined with what is known about the codes in a column; only the frequent ones are broadcast."""
-    common = table.where(F.col(column) >= 0).join(F.broadcast(frequent), column)
+def _with_codes(table: DataFrame, column: str, known: dict[str, np.ndarray], rarer: DataFrame) -> DataFrame:
+    """``table`` with what is known about the codes in a column: by place for frequent tokens, by a join for others."""
+
+    def values_of(values: np.ndarray) -> Column:
+        shared = table.sparkSession.sparkContext.broadcast(values)
+        return F.arrow_udf(lambda codes: pa.array(shared.value[codes.to_numpy(zero_copy_only=False)]), "double")(column)
+
+    common = table.where(F.col(column) >= 0).withColumns({name: values_of(values) for name, values in known.items()})
     return common.unionByName(table.where(F.col(column) < 0).join(rarer.hint("merge"), column))
 
 
@@ -182,23 +187,25 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
         return [_pair_keys(before, word, size), before, word]
 
     pairs = stored(_counted(training, pairs_of, "before", "word"), "pair-counts")
+    # Spark deletes the files of a finished shuffle once the JVM has collected the plan that used it.
+    spark.sparkContext._jvm.System.gc()
     pair_factors = discounts(_kinds(pairs))
     low = [F.when(F.col("n") == r, float(pair_factors[r])) for r in range(1, _DISCOUNTED + 1)]
     rarer = words.where(~is_frequent).select(
         (-F.shiftrightunsigned("key", 1) - 1).alias("word"), F.log10(worth * scale).alias("single"), "n"
     )
-    vocabulary = spark.createDataFrame(pa.table({"word": np.arange(size), "single": single}))
     worths = pairs.withColumn("worth", F.col("n") * F.coalesce(*low, F.lit(1.0)))
-    likely = _with_codes(worths, "word", vocabulary, rarer.drop("n"))
+    likely = _with_codes(worths, "word", {"single": single}, rarer.drop("n"))
     # Every token but an end has one after it, so the pairs of a context add up to its count.
     left = 1 - F.sum("worth") / (F.sum("n") + 1)
     open_ = 1 - F.sum(F.pow(F.lit(10.0), "single"))
     weight = F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(open_, F.lit(1e-12)))
     contexts = stored(likely.groupBy("before").agg((F.sum("n") + 1).alias("count"), weight.alias("weight")), "contexts")
-    common_contexts, rarer_contexts = contexts.where("before >= 0"), contexts.where("before < 0")
-    rows = common_contexts.toArrow()
-    weights = np.zeros(size + 1)
-    weights[rows["before"].to_numpy()] = rows["weight"].to_numpy()
+    rarer_contexts = contexts.where("before < 0")
+    rows = contexts.where("before >= 0").toArrow()
+    weights, followed = np.zeros(size + 1), np.ones(size + 1)
+    weights[rows["before"].to_numpy()], followed[rows["before"].to_numpy()] = rows["weight"].to_numpy(), rows["count"].to_numpy()
+    common_contexts = {"weight": weights, "count": followed}
 
     def correction(before: Column, word: Column, more: Column, base: Column = F.lit(0.0), known: int = 0) -> list[Column]:
         key = _pair_key(before.cast("long"), word.cast("long"), size)
