@@ -28,8 +28,8 @@ from kestrel.llm.text_arrays import LOWER, byte_view, count_rows, mix, slices, w
 
 #: Share of the texts that proposes phrases.
 SAMPLE = 1 / 8
-#: Bits of the map of proposed phrases (32 MB).
-BITS = 1 << 28
+#: Bits of the map of proposed phrases (16 MB).
+BITS = 1 << 27
 #: Words with a smaller share of all words are joined instead of broadcast, so 2**16 are broadcast at most.
 RARE = 2.0**-16
 

@@ -56,7 +56,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept and grown per process."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << size.bit_length(), base, dtype=np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
         _powers[base] = table
@@ -173,7 +173,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Distinct rows that a task gathers before it passes their counts on.
-_GATHERED = 300_000
+_GATHERED = 200_000
 
 
 def _pick(column: np.ndarray | pa.Array, at: np.ndarray) -> np.ndarray | pa.Array:
