@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``stored``, with as many buckets by ``column`` as shuffles have partitions.
+
+    A join or grouping by that column then needs no shuffle of these rows.
+    """
+    spark = df.sparkSession
+    path, table = work_path(spark, name), f"kestrel_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    # The files stay; only the catalog forgets the name.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: ``node, component``.
 

@@ -14,7 +14,8 @@ Every word and pair of the training texts is counted and stays in tables.  The m
 frequent ones, up to a fixed number, are also broadcast, which saves joins but changes
 no score.  A text's score is what its frequent words and pairs give by themselves,
 summed up where the text is read, plus a correction for every rarer pair, word and
-context, found by one join.
+context.  The pairs lie in buckets by key, so only the texts' side of their join is
+shuffled; the corrections of rare words and contexts join along the same keys.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import stored
+from kestrel.llm.components import stored, stored_in_buckets
 from kestrel.llm.text_arrays import slices, words_of
 
 #: Words and pairs that are broadcast at most (32 MB each); rarer ones are joined.
@@ -106,7 +107,7 @@ def _count(columns_of: Callable[[pa.Array], list[np.ndarray]], names: list[str])
         def flush() -> Iterator[pa.RecordBatch]:
             *columns, times = (np.concatenate(x) for x in zip(*kept))
             kept.clear()
-            rows = summed(columns, times)[-len(names) - 1 :]
+            rows = summed(columns, times)
             for k in range(0, len(rows[0]), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 100_000]) for x in rows], [*names, "n"])
 
@@ -121,9 +122,12 @@ def _count(columns_of: Callable[[pa.Array], list[np.ndarray]], names: list[str])
     return count
 
 
-def _counted(texts: DataFrame, columns_of: Callable[[pa.Array], list[np.ndarray]], *names: str) -> DataFrame:
+def _counted(texts: DataFrame, columns_of: Callable[[pa.Array], list[np.ndarray]], *more: str) -> DataFrame:
+    """How often each ``key`` occurs in the texts, with the columns that follow from it."""
+    names = ["key", *more]
     schema = ", ".join(f"{x} long" for x in [*names, "n"])
-    return texts.select("text").mapInArrow(_count(columns_of, list(names)), schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(_count(columns_of, names), schema)
+    return found.groupBy("key").agg(*(F.max(x).alias(x) for x in more), F.sum("n").alias("n"))
 
 
 def _with_codes(table: DataFrame, column: str, known: dict[str, np.ndarray], rarer: DataFrame) -> DataFrame:
@@ -153,6 +157,11 @@ def _least_count(counts: DataFrame, limit: int) -> int:
     return least
 
 
+def _drop_finished_shuffles(spark: SparkSession) -> None:
+    """Spark deletes the files of a finished shuffle once the JVM has collected the plan that used it."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS, pairs_limit: int = PAIRS) -> DataFrame:
     """Log10 probabilities of ``docs(doc_id, text)`` under a model of ``training(text)``.
 
@@ -162,7 +171,7 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
     Without training texts every token is the unseen event, at no cost.
     """
     spark = docs.sparkSession
-    words = stored(_counted(training, lambda text: [_tokens(text)[0].view(np.int64)], "key"), "word-counts")
+    words = stored(_counted(training, lambda text: [_tokens(text)[0].view(np.int64)]), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factors = discounts(_kinds(words))
     low = [F.when(F.col("n") == r, float(factors[r])) for r in range(1, _DISCOUNTED + 1)]
@@ -184,28 +193,40 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
 
     def pairs_of(text: pa.Array) -> list[np.ndarray]:
         word, before = _codes(shared.value, _tokens(text)[0])
-        return [_pair_keys(before, word, size), before, word]
+        keys = _pair_keys(before, word, size)
+        # The key of two frequent tokens says which they are.
+        return [keys, np.where(keys >= 0, 0, before), np.where(keys >= 0, 0, word)]
 
-    pairs = stored(_counted(training, pairs_of, "before", "word"), "pair-counts")
-    # Spark deletes the files of a finished shuffle once the JVM has collected the plan that used it.
-    spark.sparkContext._jvm.System.gc()
+    pairs = stored_in_buckets(_counted(training, pairs_of, "before", "word"), "key", "pair-counts")
+    _drop_finished_shuffles(spark)
     pair_factors = discounts(_kinds(pairs))
     low = [F.when(F.col("n") == r, float(pair_factors[r])) for r in range(1, _DISCOUNTED + 1)]
     rarer = words.where(~is_frequent).select(
         (-F.shiftrightunsigned("key", 1) - 1).alias("word"), F.log10(worth * scale).alias("single"), "n"
     )
-    worths = pairs.withColumn("worth", F.col("n") * F.coalesce(*low, F.lit(1.0)))
+    both_frequent = F.col("key") >= 0
+    worths = pairs.select(
+        F.when(both_frequent, F.expr(f"key div {size + 2}")).otherwise(F.col("before")).alias("before"),
+        F.when(both_frequent, F.col("key") % (size + 2)).otherwise(F.col("word")).alias("word"),
+        "n",
+        (F.col("n") * F.coalesce(*low, F.lit(1.0))).alias("worth"),
+    )
     likely = _with_codes(worths, "word", {"single": single}, rarer.drop("n"))
     # Every token but an end has one after it, so the pairs of a context add up to its count.
     left = 1 - F.sum("worth") / (F.sum("n") + 1)
     open_ = 1 - F.sum(F.pow(F.lit(10.0), "single"))
     weight = F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(open_, F.lit(1e-12)))
     contexts = stored(likely.groupBy("before").agg((F.sum("n") + 1).alias("count"), weight.alias("weight")), "contexts")
+    _drop_finished_shuffles(spark)
     rarer_contexts = contexts.where("before < 0")
     rows = contexts.where("before >= 0").toArrow()
     weights, followed = np.zeros(size + 1), np.ones(size + 1)
     weights[rows["before"].to_numpy()], followed[rows["before"].to_numpy()] = rows["weight"].to_numpy(), rows["count"].to_numpy()
-    common_contexts = {"weight": weights, "count": followed}
+
+    def gain(keys: np.ndarray, n: np.ndarray, single: np.ndarray, weights: np.ndarray, followed: np.ndarray) -> np.ndarray:
+        """What having seen a pair of frequent tokens ``n`` times adds to the score without it."""
+        before, word = np.divmod(keys, size + 2)
+        return np.log10(_discounted(n, pair_factors) / followed[before]) - weights[before] - single[word]
 
     def correction(before: Column, word: Column, more: Column, base: Column = F.lit(0.0), known: int = 0) -> list[Column]:
         key = _pair_key(before.cast("long"), word.cast("long"), size)
@@ -213,21 +234,32 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
 
     before, word, any_token = F.col("before"), F.col("word"), F.lit(size + 1)
     more = F.log10(F.col("worth") / F.col("count")) - F.col("weight") - F.col("single")
-    least = _least_count(pairs, pairs_limit)
-    often = _with_codes(likely.where(F.col("n") >= least), "before", common_contexts, rarer_contexts)
-    often = often.select(correction(before, word, more)[:2]).toArrow().sort_by("key")
+    of_rare = _with_codes(worths.where("before < 0 or word < 0"), "word", {"single": single}, rarer.drop("n"))
     corrections = (
-        _with_codes(likely.where(F.col("n") < least), "before", common_contexts, rarer_contexts)
+        _with_codes(of_rare, "before", {"weight": weights, "count": followed}, rarer_contexts)
         .select(correction(before, word, more))
         .unionAll(rarer.select(correction(any_token, word, F.col("single") - unseen, F.log10(F.col("n") + 1), 1)))
         .unionAll(rarer_contexts.select(correction(before, any_token, F.col("weight"))))
     )
-    often_keys, often_more = (np.append(often[x].to_numpy(), end) for x, end in (("key", 2**63 - 1), ("more", 0.0)))
+    least = _least_count(pairs, pairs_limit)
+    often = pairs.where(both_frequent & (F.col("n") >= least)).select("key", "n").toArrow().sort_by("key")
+    keys, n = often["key"].to_numpy(), often["n"].to_numpy()
+    often_keys, often_more = np.append(keys, 2**63 - 1), np.append(gain(keys, n, single, weights, followed), 0.0)
     tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0, often_keys, often_more))
+    factors_of_pairs = spark.sparkContext.broadcast((single, weights, followed))
+
+    def gains(keys: pa.Array, n: pa.Array) -> pa.Array:
+        seen = n.is_valid().to_numpy(zero_copy_only=False)
+        out = np.zeros(len(keys))
+        out[seen] = gain(keys.to_numpy()[seen], n.drop_null().to_numpy(), *factors_of_pairs.value)
+        return pa.array(out)
+
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _parts(tables, unseen), "doc_id long, key long, times int, score double, base double, known int, tokens int"
     )
-    joined = found.join(corrections.hint("shuffle_hash"), "key", "left")
+    seldom = pairs.where(both_frequent & (F.col("n") < least)).select("key", "n")
+    joined = found.join(seldom.hint("shuffle_hash"), "key", "left").join(corrections.hint("shuffle_hash"), "key", "left")
+    joined = joined.withColumn("more", F.coalesce("more", F.arrow_udf(gains, "double")("key", "n")))
 
     def summed(own: str, more: str):
         return F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(more), F.lit(0)))
