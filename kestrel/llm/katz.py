@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.components import stored, stored_in_buckets
 from kestrel.llm.text_arrays import slices, words_of
 
-#: Words and pairs that are broadcast at most (32 MB each); rarer ones are joined.
-WORDS, PAIRS = 1 << 20, 1 << 21
+#: Words and pairs that are broadcast at most (32 and 16 MB); rarer ones are joined.
+WORDS, PAIRS = 1 << 20, 1 << 20
 _DISCOUNTED = 5
 _END = np.uint64(0x5EED0E4D)
 _FLUSH = 3_000_000
@@ -130,14 +130,15 @@ def _counted(texts: DataFrame, columns_of: Callable[[pa.Array], list[np.ndarray]
     return found.groupBy("key").agg(*(F.max(x).alias(x) for x in more), F.sum("n").alias("n"))
 
 
-def _with_codes(table: DataFrame, column: str, known: dict[str, np.ndarray], rarer: DataFrame) -> DataFrame:
+def _with_codes(
+    table: DataFrame, column: str, known: dict[str, Callable[[np.ndarray], np.ndarray]], rarer: DataFrame
+) -> DataFrame:
     """``table`` with what is known about the codes in a column: by place for frequent tokens, by a join for others."""
 
-    def values_of(values: np.ndarray) -> Column:
-        shared = table.sparkSession.sparkContext.broadcast(values)
-        return F.arrow_udf(lambda codes: pa.array(shared.value[codes.to_numpy(zero_copy_only=False)]), "double")(column)
+    def values_of(look_up: Callable[[np.ndarray], np.ndarray]) -> Column:
+        return F.arrow_udf(lambda codes: pa.array(look_up(codes.to_numpy(zero_copy_only=False)), pa.float64()), "double")(column)
 
-    common = table.where(F.col(column) >= 0).withColumns({name: values_of(values) for name, values in known.items()})
+    common = table.where(F.col(column) >= 0).withColumns({name: values_of(look_up) for name, look_up in known.items()})
     return common.unionByName(table.where(F.col(column) < 0).join(rarer.hint("merge"), column))
 
 
@@ -189,10 +190,12 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
     order = np.argsort(hashes)
     frequent, counts = hashes[order], counts[order]
     single = np.where(counts > 0, np.log10(np.maximum(_discounted(counts, factors) * scale / max(total, 1), 1e-300)), unseen)
-    size, shared = len(frequent), spark.sparkContext.broadcast(frequent)
+    # Every token but an end has one after it, and every text has a first token.
+    counts = np.append(counts, counts[frequent == _END])
+    size, tokens = len(frequent), spark.sparkContext.broadcast((frequent, single))
 
     def pairs_of(text: pa.Array) -> list[np.ndarray]:
-        word, before = _codes(shared.value, _tokens(text)[0])
+        word, before = _codes(tokens.value[0], _tokens(text)[0])
         keys = _pair_keys(before, word, size)
         # The key of two frequent tokens says which they are.
         return [keys, np.where(keys >= 0, 0, before), np.where(keys >= 0, 0, word)]
@@ -211,8 +214,8 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
         "n",
         (F.col("n") * F.coalesce(*low, F.lit(1.0))).alias("worth"),
     )
-    likely = _with_codes(worths, "word", {"single": single}, rarer.drop("n"))
-    # Every token but an end has one after it, so the pairs of a context add up to its count.
+    single_of = {"single": lambda words: tokens.value[1][words]}
+    likely = _with_codes(worths, "word", single_of, rarer.drop("n"))
     left = 1 - F.sum("worth") / (F.sum("n") + 1)
     open_ = 1 - F.sum(F.pow(F.lit(10.0), "single"))
     weight = F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(open_, F.lit(1e-12)))
@@ -220,13 +223,19 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
     _drop_finished_shuffles(spark)
     rarer_contexts = contexts.where("before < 0")
     rows = contexts.where("before >= 0").toArrow()
-    weights, followed = np.zeros(size + 1), np.ones(size + 1)
-    weights[rows["before"].to_numpy()], followed[rows["before"].to_numpy()] = rows["weight"].to_numpy(), rows["count"].to_numpy()
+    weights = np.zeros(size + 1)
+    weights[rows["before"].to_numpy()] = rows["weight"].to_numpy()
 
-    def gain(keys: np.ndarray, n: np.ndarray, single: np.ndarray, weights: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    def gain(keys: np.ndarray, n: np.ndarray, single: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What having seen a pair of frequent tokens ``n`` times adds to the score without it."""
         before, word = np.divmod(keys, size + 2)
-        return np.log10(_discounted(n, pair_factors) / followed[before]) - weights[before] - single[word]
+        return np.log10(_discounted(n, pair_factors) / (counts[before] + 1)) - weights[before] - single[word]
+
+    least = _least_count(pairs, pairs_limit)
+    often = pairs.where(both_frequent & (F.col("n") >= least)).select("key", "n").toArrow().sort_by("key")
+    keys, n = often["key"].to_numpy(), often["n"].to_numpy()
+    often_keys, often_more = np.append(keys, 2**63 - 1), np.append(gain(keys, n, single, counts, weights), 0.0)
+    tables = spark.sparkContext.broadcast((counts, weights, often_keys, often_more))
 
     def correction(before: Column, word: Column, more: Column, base: Column = F.lit(0.0), known: int = 0) -> list[Column]:
         key = _pair_key(before.cast("long"), word.cast("long"), size)
@@ -234,28 +243,23 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
 
     before, word, any_token = F.col("before"), F.col("word"), F.lit(size + 1)
     more = F.log10(F.col("worth") / F.col("count")) - F.col("weight") - F.col("single")
-    of_rare = _with_codes(worths.where("before < 0 or word < 0"), "word", {"single": single}, rarer.drop("n"))
+    of_rare = _with_codes(worths.where("before < 0 or word < 0"), "word", single_of, rarer.drop("n"))
+    context_of = {"weight": lambda words: tables.value[1][words], "count": lambda words: tables.value[0][words] + 1}
     corrections = (
-        _with_codes(of_rare, "before", {"weight": weights, "count": followed}, rarer_contexts)
+        _with_codes(of_rare, "before", context_of, rarer_contexts)
         .select(correction(before, word, more))
         .unionAll(rarer.select(correction(any_token, word, F.col("single") - unseen, F.log10(F.col("n") + 1), 1)))
         .unionAll(rarer_contexts.select(correction(before, any_token, F.col("weight"))))
     )
-    least = _least_count(pairs, pairs_limit)
-    often = pairs.where(both_frequent & (F.col("n") >= least)).select("key", "n").toArrow().sort_by("key")
-    keys, n = often["key"].to_numpy(), often["n"].to_numpy()
-    often_keys, often_more = np.append(keys, 2**63 - 1), np.append(gain(keys, n, single, weights, followed), 0.0)
-    tables = spark.sparkContext.broadcast((frequent, single, weights, np.log10(counts + 1.0), counts > 0, often_keys, often_more))
-    factors_of_pairs = spark.sparkContext.broadcast((single, weights, followed))
 
     def gains(keys: pa.Array, n: pa.Array) -> pa.Array:
         seen = n.is_valid().to_numpy(zero_copy_only=False)
         out = np.zeros(len(keys))
-        out[seen] = gain(keys.to_numpy()[seen], n.drop_null().to_numpy(), *factors_of_pairs.value)
+        out[seen] = gain(keys.to_numpy()[seen], n.drop_null().to_numpy(), tokens.value[1], *tables.value[:2])
         return pa.array(out)
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _parts(tables, unseen), "doc_id long, key long, times int, score double, base double, known int, tokens int"
+        _parts(tokens, tables, unseen), "doc_id long, key long, times int, score double, base double, known int, tokens int"
     )
     seldom = pairs.where(both_frequent & (F.col("n") < least)).select("key", "n")
     joined = found.join(seldom.hint("shuffle_hash"), "key", "left").join(corrections.hint("shuffle_hash"), "key", "left")
@@ -273,11 +277,12 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
     )
 
 
-def _parts(tables, unseen: float):
+def _parts(frequent_tokens, tables, unseen: float):
     """Each text's rarer pairs, words and contexts; its first row has the sums over its tokens."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, single, weights, base, known, often_keys, often_more = tables.value
+        frequent, single = frequent_tokens.value
+        counts, weights, often_keys, often_more = tables.value
         size = len(frequent)
         for batch in batches:
             for a, b in slices(batch.column("text")):
@@ -285,11 +290,12 @@ def _parts(tables, unseen: float):
                 word, before = _codes(frequent, tokens)
                 common, follows, n = word >= 0, before >= 0, b - a
                 place = np.where(common, word, 0)
+                seen = counts[place]
                 score = np.where(common, single[place], unseen) + np.where(follows, weights[np.where(follows, before, 0)], 0.0)
                 sums = [
                     np.bincount(row, score, n),
-                    np.bincount(row[common], base[place[common]], n),
-                    np.bincount(row[common], known[place[common]], n).astype(np.int32),
+                    np.bincount(row[common], np.log10(seen[common] + 1.0), n),
+                    np.bincount(row[common], seen[common] > 0, n).astype(np.int32),
                     np.bincount(row, minlength=n).astype(np.int32),
                 ]
                 any_token = np.full(len(tokens), size + 1)
