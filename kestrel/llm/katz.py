@@ -259,20 +259,21 @@ def score_texts(docs: DataFrame, training: DataFrame, words_limit: int = WORDS,
         return pa.array(out)
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _parts(tokens, tables, unseen), "doc_id long, key long, times int, score double, base double, known int, tokens int"
+        _parts(tokens, tables, unseen), "doc_id long, key long, times int, text struct<score double, base double, known int, tokens int>"
     )
     seldom = pairs.where(both_frequent & (F.col("n") < least)).select("key", "n")
     joined = found.join(seldom.hint("shuffle_hash"), "key", "left").join(corrections.hint("shuffle_hash"), "key", "left")
+    # Computed before the join, this would hide from Spark that the pairs lie in buckets.
     joined = joined.withColumn("more", F.coalesce("more", F.arrow_udf(gains, "double")("key", "n")))
 
     def summed(own: str, more: str):
-        return F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(more), F.lit(0)))
+        return F.sum(F.coalesce(F.col(f"text.{own}"), F.lit(0)) + F.coalesce(F.col("times") * F.col(more), F.lit(0)))
 
     return joined.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
+        F.sum("text.tokens").alias("n_tokens"),
         summed("known", "more_known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (summed("base", "more_base") - F.sum("tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (summed("base", "more_base") - F.sum("text.tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         summed("score", "more").alias("score"),
     )
 
@@ -315,13 +316,15 @@ def _parts(frequent_tokens, tables, unseen: float):
                 rows = np.concatenate([row[rare], row[~common], row[~follows], np.arange(n)])
                 rows, times = np.unique(rows * len(names) + at, return_counts=True)
                 rows, at = np.divmod(rows, len(names))
-                first = np.flatnonzero(np.diff(rows, prepend=-1))
-                columns = [batch.column("doc_id").slice(a, n).take(pa.array(rows)), pa.array(names[at]), pa.array(times.astype(np.int32))]
-                for values in sums:
-                    spread = np.zeros(len(rows), values.dtype)
-                    spread[first] = values
-                    columns.append(pa.array(spread))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "times", "score", "base", "known", "tokens"])
+                later = np.diff(rows, prepend=-1) == 0
+                own = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["score", "base", "known", "tokens"])
+                columns = [
+                    batch.column("doc_id").slice(a, n).take(pa.array(rows)),
+                    pa.array(names[at]),
+                    pa.array(times.astype(np.int32)),
+                    own.take(pa.array(rows, mask=later)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "times", "text"])
 
     return parts
 
