@@ -56,9 +56,9 @@ def _power_table(base: int, size: int) -> np.ndarray:
     """base**0 .. base**(size-1) modulo 2**64, kept and grown per process."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(1 << (size - 1).bit_length(), base, dtype=np.uint64)
         table[0] = 1
-        table = np.multiply.accumulate(table)
+        np.multiply.accumulate(table, out=table)
         _powers[base] = table
     return table
 
