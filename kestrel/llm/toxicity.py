@@ -1,11 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors.  Terms are words and
-the first bytes of words (which hold a stem together across its endings), kept
-if they are clearly more frequent in toxic than in other examples.  The examples
-lie in blocks with, for every term, their weights and the largest of them.  A
-query visits the blocks in order of the cosine they could reach at most and
-stops when no block left can hold a nearer example, so the neighbours are exact.
+Texts are compared by the exact cosine of TF-IDF vectors of all their words.  The
+IDF of a word grows with how clearly it is more frequent in toxic examples than in
+others, so that the topic of a text does not outweigh its tone; every word counts.
+For each word the index lists the blocks of examples that have it, with its largest
+weight in each.  A query visits the blocks in order of the cosine they could reach at
+most and stops when no block left can hold a nearer example, so the neighbours are exact.
 
 The neighbours' labels are weighted by nearness and by how many labelled
 documents an example stands for; the neighbours themselves are the evidence.
@@ -23,113 +23,134 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.text_arrays import PUNCTUATION_AND_SPACE, slices, words_of
 
-#: Labelled documents of each class that serve as examples, and terms kept at most.
-MAX_EXAMPLES = 8_000
-MAX_TERMS = 1_024
+#: Labelled documents of each class that serve as examples at most, and the length of all their
+#: texts together.  A word takes two characters or more, so this bounds the index.
+MAX_EXAMPLES, MAX_CHARACTERS = 8_000, 80_000_000
 NEIGHBOURS = 15
-#: A term must be this many times as frequent in toxic examples as in others, with this
-#: G-squared at least, and occur in this share of the toxic examples.
-FACTOR, EVIDENCE, SHARE = 12.0, 30.0, 0.02
-_STEMS = (4, 5, 6, 7)
+#: What a word counts that is no more frequent in toxic examples, and how many standard errors
+#: its log odds must exceed to count more.
+BASE_WEIGHT, ERRORS = 0.1, 2.5
 _BLOCK = 32
 
 
-def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the terms of each kind, with the row of each."""
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the row of each."""
     words = words_of(pc.utf8_lower(column), PUNCTUATION_AND_SPACE)
-    rows = np.repeat(np.arange(len(column)), np.diff(words.rows))
-    yield words.hashes, rows
-    for length in _STEMS:
-        longer = words.ends - words.starts > length
-        yield (words.prefix_hashes(length) + np.uint64(length))[longer], rows[longer]
-
-
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, in how many toxic and in how many other texts of the task it occurs."""
-    found = [np.zeros((0, 3), np.int64)]
-    for batch in batches:
-        toxic = batch.column("toxic").to_numpy()
-        for start, stop in slices(batch.column("text")):
-            for hashes, rows in _terms(batch.column("text").slice(start, stop - start)):
-                order = np.lexsort((rows, hashes))
-                hashes, rows = hashes[order], rows[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-                keys, at = np.unique(hashes[new], return_inverse=True)
-                bad = np.bincount(at, toxic[start:stop][rows[new]], len(keys))
-                every = np.bincount(at, minlength=len(keys))
-                found.append(np.column_stack([keys.view(np.int64), bad.astype(np.int64), every - bad.astype(np.int64)]))
-    keys, at = np.unique(np.concatenate([x[:, 0] for x in found]), return_inverse=True)
-    sums = [np.bincount(at, np.concatenate([x[:, k] for x in found]), len(keys)).astype(np.int64) for k in (1, 2)]
-    for k in range(0, len(keys), 50_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x[k : k + 50_000]) for x in (keys, *sums)], ["term", "bad", "fine"])
+    return words.hashes, np.repeat(np.arange(len(column)), np.diff(words.rows))
+
+
+def _word_lists(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text and how often it has them."""
+    lists = [pa.array([], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int32())])))]
+    for a, b in slices(texts):
+        hashes, rows = _words(texts.slice(a, b - a))
+        order = np.lexsort((hashes, rows))
+        hashes, rows = hashes[order], rows[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[: len(rows)])
+        n = np.diff(np.append(first, len(rows))).astype(np.int32)
+        found = pa.StructArray.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(n)], ["word", "n"])
+        starts = np.searchsorted(rows[first], np.arange(b - a + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(starts), found))
+    return pa.concat_arrays(lists)
+
+
+def _ranges(starts: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The ``many[k]`` numbers from ``starts[k]`` on, for one k after the other."""
+    return np.repeat(starts - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
 class ExampleIndex:
-    """Examples in blocks, with every term's weights and largest weight in each block."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray, stands_for: np.ndarray):
-        self.terms, self.idf = terms, idf
-        norms = np.sqrt((vectors**2).sum(1))
-        empty = norms == 0
-        total = stands_for[empty].sum()
-        #: Share of toxic texts among those without any term.
-        self.prior = float((stands_for * toxic)[empty].sum() / total) if total else 0.0
-        vectors = vectors[~empty] / norms[~empty, None]
-        # Similar examples share a block, which keeps the bounds tight.
-        order = np.lexsort((ids[~empty], vectors.argmax(1))) if len(vectors) else np.zeros(0, int)
-        blocks = -(-len(order) // _BLOCK)
-        padded = np.zeros((blocks * _BLOCK, len(terms)), np.float32)
-        padded[: len(order)] = vectors[order]
-        self.weights = padded.reshape(blocks, _BLOCK, len(terms)).transpose(0, 2, 1).copy()
-        self.largest = self.weights.max(2) if padded.size else np.zeros((blocks, len(terms)), np.float32)
-        self.ids, self.toxic, self.stands_for = (x[~empty][order] for x in (ids, toxic, stands_for))
-        self.quick = np.zeros(1 << 16, bool)
-        self.quick[terms >> np.uint64(48)] = True
+    """Labelled examples in blocks; for every word its blocks, its largest weight in each and its weights.
+
+    Example ``owner[i]`` has the word ``hashes[i]`` ``counts[i]`` times; owners ascend.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+    ):
+        self.words, word = np.unique(hashes, return_inverse=True)
+        self.idf = self._idf(word, toxic[owner] == 1, int((toxic == 1).sum()), len(ids))
+        #: Share of toxic documents; the score of a text without any known word.
+        self.prior = float((stands_for * toxic).sum() / stands_for.sum()) if len(ids) else 0.0
+        weight = (1 + np.log(counts)) * self.idf[word]
+        weight /= np.sqrt(np.bincount(owner, weight**2, len(ids)))[owner]
+        # Examples with the same heaviest word share a block, which keeps the bounds tight.
+        begin = np.flatnonzero(np.diff(owner, prepend=-1))
+        largest = np.zeros(len(ids))
+        largest[owner[begin]] = np.maximum.reduceat(weight, begin) if len(begin) else 0
+        top = np.flatnonzero(weight == largest[owner])
+        heaviest = np.full(len(ids), -1)
+        heaviest[owner[top]] = word[top]
+        order = np.argsort(heaviest, kind="stable")
+        self.ids, self.toxic, self.stands_for = ids[order], toxic[order], stands_for[order]
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        place = place[owner]
+
+        by_word = np.argsort(word * len(ids) + place)
+        word, place, weight = word[by_word], place[by_word], weight[by_word]
+        self.blocks = -(-len(ids) // _BLOCK)
+        begin = np.flatnonzero(np.diff(word * self.blocks + place // _BLOCK, prepend=-1))
+        self.first = np.searchsorted(word[begin], np.arange(len(self.words) + 1)).astype(np.int32)
+        self.block = (place[begin] // _BLOCK).astype(np.int32)
+        self.largest = (np.maximum.reduceat(weight, begin) if len(begin) else weight).astype(np.float32)
+        self.starts = np.append(begin, len(word)).astype(np.int32)
+        self.place, self.weight = (place % _BLOCK).astype(np.uint8), weight.astype(np.float32)
+
+    @staticmethod
+    def _idf(word: np.ndarray, toxic: np.ndarray, bad_examples: int, examples: int) -> np.ndarray:
+        every = np.bincount(word)
+        bad = np.bincount(word, toxic, len(every)) + 0.5
+        fine = every + 1 - bad
+        odds = np.log(bad / (bad_examples + 1 - bad)) - np.log(fine / (examples - bad_examples + 1 - fine))
+        evidence = np.maximum(odds - ERRORS * np.sqrt(1 / bad + 1 / fine), 0)
+        return (np.log((1 + examples) / (1 + every)) + 1) * (BASE_WEIGHT + evidence)
 
     def vectors(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Row, terms and weights (of length 1) of each text that has any of the index's terms."""
-        rows, terms = [], []
-        for hashes, row in _terms(column) if len(self.terms) else ():
-            maybe = np.flatnonzero(self.quick[hashes >> np.uint64(48)])
-            at = np.minimum(np.searchsorted(self.terms, hashes[maybe]), len(self.terms) - 1)
-            real = self.terms[at] == hashes[maybe]
-            rows.append(row[maybe[real]])
-            terms.append(at[real])
-        if not rows:
+        """Row, words and weights (of length 1) of each text that has any of the index's words."""
+        if not len(self.words):
             return
-        keys, counts = np.unique(np.concatenate(rows) * len(self.terms) + np.concatenate(terms), return_counts=True)
-        row, term = np.divmod(keys, len(self.terms))
-        weight = (1 + np.log(counts)) * self.idf[term]
+        hashes, row = _words(column)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = self.words[at] == hashes
+        keys, counts = np.unique(row[known] * len(self.words) + at[known], return_counts=True)
+        row, word = np.divmod(keys, len(self.words))
+        weight = (1 + np.log(counts)) * self.idf[word]
         edges = np.flatnonzero(np.diff(row, prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
-            yield int(row[a]), term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum())
+            yield int(row[a]), word[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum())
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, words: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine above 0, exactly."""
-        weights = weights.astype(np.float32)
-        bounds = self.largest[:, terms] @ weights
+        many = self.first[words + 1] - self.first[words]
+        lists, weights = _ranges(self.first[words], many), np.repeat(weights, many)
+        bounds = np.bincount(self.block[lists], self.largest[lists] * weights, self.blocks)
         order = np.argsort(-bounds, kind="stable")
-        best, where, limit = np.zeros(0, np.float32), np.zeros(0, np.int64), 0.0
-        for a in range(0, len(order), 8):
-            group = order[a : a + 8]
-            group = group[bounds[group] > limit - 1e-6]
-            if not len(group) or bounds[group[0]] <= 0:
-                break
-            near = np.einsum("btn,t->bn", self.weights[group][:, terms], weights)
-            best = np.concatenate([best, near.reshape(-1)])
-            where = np.concatenate([where, (group[:, None] * _BLOCK + np.arange(_BLOCK)).reshape(-1)])
+        rank = np.empty(self.blocks, np.int64)
+        rank[order] = np.arange(self.blocks)
+        rank = rank[self.block[lists]]
+        best, where, limit, done, size = np.zeros(0), np.zeros(0, np.int64), 0.0, 0, 8
+        while done < self.blocks and bounds[order[done]] > max(limit - 1e-6, 0.0):
+            now = np.flatnonzero((rank >= done) & (rank < done + size))
+            starts = self.starts[lists[now]]
+            many = self.starts[lists[now] + 1] - starts
+            at = _ranges(starts, many)
+            slot = np.repeat((rank[now] - done) * _BLOCK, many) + self.place[at]
+            near = np.bincount(slot, self.weight[at] * np.repeat(weights[now], many))
+            hit = np.flatnonzero(near)
+            best = np.concatenate([best, near[hit]])
+            where = np.concatenate([where, order[done + hit // _BLOCK] * _BLOCK + hit % _BLOCK])
             keep = np.lexsort((where, -best))[:k]
-            keep = keep[best[keep] > 0]
             best, where = best[keep], where[keep]
             limit = best[-1] if len(best) == k else 0.0
+            done, size = done + size, size * 2
         return where, best
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """The weighted share of toxic neighbours of each text, and the neighbours' ids."""
         scores, evidence = np.full(len(column), self.prior), [[] for _ in range(len(column))]
-        for row, terms, weights in self.vectors(column):
-            where, near = self.nearest(terms, weights)
+        for row, words, weights in self.vectors(column):
+            where, near = self.nearest(words, weights)
             vote = self.stands_for[where] / (1.05 - np.minimum(near, 1))
             if len(where):
                 scores[row] = (vote * self.toxic[where]).sum() / vote.sum()
@@ -137,11 +158,14 @@ class ExampleIndex:
         return scores, evidence
 
 
-def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ExampleIndex:
+def build_index(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_characters: int = MAX_CHARACTERS
+) -> ExampleIndex:
     """Index examples from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``max_examples`` labelled documents of each class are used, chosen by
-    a hash of their id.  Without toxic examples every text scores 0.
+    a hash of their id, and only the first of these whose texts have ``max_characters``
+    together.  Without toxic examples every text scores 0.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -155,60 +179,32 @@ def build_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
         .join(F.broadcast(picked), "doc_id")  # at most 2 * max_examples ids
         .groupBy("text")
         .agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
-        .select("text", "first.*")
+        .select(F.coalesce("text", F.lit("")).alias("text"), "first.*", F.xxhash64("first.doc_id").alias("turn"))
         .persist()
     )
-    many = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    bad, fine = F.col("bad"), F.col("fine")
-    expected = (bad + fine) * many[1] / (many[0] + many[1])
-
-    def part(seen, due):
-        return F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
-
-    terms = (
-        examples.select("text", F.col("toxic").cast("long").alias("toxic"))
-        .mapInArrow(_count_documents, "term long, bad long, fine long")
-        .groupBy("term")
-        .agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
-        .where((bad / many[1] >= FACTOR * fine / many[0]) & (bad >= SHARE * many[1]))
-        .withColumn("g", 2 * (part(bad, expected) + part(fine, bad + fine - expected)))
-        .where(F.col("g") >= EVIDENCE)
-        .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
-    hashes = terms["term"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    seen = (terms["bad"].to_numpy() + terms["fine"].to_numpy())[order]
-    idf = np.log((1 + many[0] + many[1]) / (1 + seen)) + 1
-    nothing = np.zeros(0)
-    empty = ExampleIndex(hashes[order], idf, nothing, nothing, np.zeros((0, len(order))), nothing)
-
-    def vectors(texts: pa.Array) -> pa.Array:
-        out = [None] * len(texts)
-        for a, b in slices(texts):
-            for row, term, weight in empty.vectors(texts.slice(a, b - a)):
-                out[a + row] = {"terms": term.tolist(), "weights": weight.tolist()}
-        return pa.array(out, pa.struct([("terms", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64()))]))
-
-    rows = examples.select(
-        "doc_id", "toxic", F.arrow_udf(vectors, "terms array<long>, weights array<double>")("text").alias("v")
-    ).collect()
+    sizes = examples.select("turn", F.length("text").cast("long").alias("size")).toArrow().sort_by("turn")
+    fit = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_characters, "right"))
+    if fit < len(sizes):
+        chosen = examples.where(F.col("turn") < sizes["turn"][fit].as_py())
+    else:
+        chosen = examples
+    lists = F.arrow_udf(_word_lists, "array<struct<word: long, n: int>>")
+    rows = chosen.select("doc_id", "toxic", lists("text").alias("words")).toArrow().combine_chunks()
     examples.unpersist()
-    dense = np.zeros((len(rows), len(order)), np.float32)
-    for k, row in enumerate(rows):
-        if row["v"] is not None and row["v"]["terms"]:
-            dense[k, row["v"]["terms"]] = row["v"]["weights"]
-    toxic = np.array([r["toxic"] for r in rows], float)
+    toxic = rows["toxic"].to_numpy().astype(float)
+    words = pc.list_flatten(rows["words"]).combine_chunks()
+    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["words"]).to_numpy())
+    many = [max(int((toxic == kind).sum()), 1) for kind in (0, 1)]
     stands_for = np.where(toxic == 1, totals.get(1, 0) / many[1], totals.get(0, 0) / many[0])
-    return ExampleIndex(hashes[order], idf, np.array([r["doc_id"] for r in rows], np.int64), toxic, dense, stands_for)
+    hashes, counts = (pc.struct_field(words, k).to_numpy() for k in (0, 1))
+    return ExampleIndex(rows["doc_id"].to_numpy(), toxic, stands_for, owner, hashes.view(np.uint64), counts)
 
 
 def toxicity_udf(spark: SparkSession, index: ExampleIndex):
     """A column function from text to ``struct<score, evidence>``: 0 to 1, and the neighbours' ids.
 
-    A text without any of the index's terms, as a null or empty one, scores the
-    share of toxic documents among such examples and has no evidence.
+    A text without any word of the examples, as a null or empty one, scores the
+    share of toxic documents among the labelled ones and has no evidence.
     """
     shared = spark.sparkContext.broadcast(index)
 

@@ -347,19 +347,42 @@ def test_quality_and_toxicity_of_held_out_documents(spark, data_root):
     assert sum(r.predicted for r in rows if r.toxic) >= 0.75 * sum(r.toxic for r in rows)
 
 
-def test_nearest_examples_match_all_cosines():
+def test_nearest_examples_match_cosines_of_whole_texts():
     draw = np.random.default_rng(3)
-    vectors = draw.random((300, 12)) * (draw.random((300, 12)) < 0.3)
-    index = toxicity.ExampleIndex(
-        np.sort(draw.integers(0, 2**63, 12).astype(np.uint64)), np.ones(12), np.arange(300), np.zeros(300), vectors, np.ones(300)
-    )
-    unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    for _ in range(50):
-        terms = np.sort(draw.choice(12, 4, replace=False))
-        weights = draw.random(4)
-        weights /= np.linalg.norm(weights)
-        _, near = index.nearest(terms, weights, 5)
-        assert np.allclose(near, np.sort(unit[:, terms] @ weights)[::-1][:5], atol=1e-5)
+    texts = [" ".join(f"w{k}" for k in draw.zipf(1.3, draw.integers(0, 60)) % 500) for _ in range(400)]
+    toxic = (draw.random(300) < 0.2).astype(float)
+    lists = toxicity._word_lists(pa.array(texts[:300])).to_pylist()
+    assert [sorted(x["n"] for x in row) for row in lists] == [sorted(Counter(t.split()).values()) for t in texts[:300]]
+    owner = np.repeat(np.arange(300), [len(x) for x in lists])
+    hashes, counts = (np.array([x[name] for row in lists for x in row]) for name in ("word", "n"))
+    index = toxicity.ExampleIndex(np.arange(300), toxic, np.ones(300), owner, hashes.view(np.uint64), counts)
+
+    words_seen = sorted({w for t in texts[:300] for w in t.split()})
+    idf = {}
+    for word in words_seen:
+        bad, fine = (sum(word in t.split() for t, x in zip(texts, toxic) if x == kind) + 0.5 for kind in (1, 0))
+        all_bad, all_fine = toxic.sum() + 1, 301 - toxic.sum()
+        odds = np.log(bad / (all_bad - bad)) - np.log(fine / (all_fine - fine))
+        evidence = max(0, odds - toxicity.ERRORS * np.sqrt(1 / bad + 1 / fine))
+        idf[word] = (np.log(301 / (bad + fine)) + 1) * (toxicity.BASE_WEIGHT + evidence)
+    counted = np.array([[t.split().count(w) for w in words_seen] for t in texts])
+    vectors = np.where(counted > 0, 1 + np.log(np.maximum(counted, 1)), 0) * [idf[w] for w in words_seen]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    compared = set()
+    for row, found, weights in index.vectors(pa.array(texts)):
+        where, near = index.nearest(found, weights, 5)
+        cosines = vectors[:300] @ vectors[row]
+        assert np.allclose(near, np.sort(cosines[cosines > 0])[::-1][:5], atol=1e-5)
+        assert np.allclose(cosines[index.ids[where]], near, atol=1e-5)
+        compared.add(row)
+    assert compared == {k for k, v in enumerate(vectors) if v.any()}
+
+
+def test_examples_end_at_their_limit(spark, odd):
+    labels = spark.range(14).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+    every, few = (toxicity.build_index(odd, labels, max_characters=n) for n in (10**7, 1000))
+    assert 0 < len(few.ids) < len(every.ids) == 13 and set(few.ids) < set(every.ids)
+    assert len(toxicity.build_index(odd, labels, max_characters=-1).ids) == 0
 
 
 def test_toxicity_of_odd_input(spark, odd):
