@@ -3,9 +3,10 @@
 Texts are compared by the exact cosine of TF-IDF vectors of all their words.  The
 IDF of a word grows with how clearly it is more frequent in toxic examples than in
 others, so that the topic of a text does not outweigh its tone; every word counts.
-For each word the index lists the blocks of examples that have it, with its largest
-weight in each.  A query visits the blocks in order of the cosine they could reach at
-most and stops when no block left can hold a nearer example, so the neighbours are exact.
+The index keeps the weights of the commonest words in a table and lists the examples
+that have each of the others.  Many texts at once are multiplied with the table, and the
+few examples that may be among the nearest are compared again in full precision, so the
+neighbours are exact.
 
 The neighbours' labels are weighted by nearness and by how many labelled
 documents an example stands for; the neighbours themselves are the evidence.
@@ -14,6 +15,7 @@ documents an example stands for; the neighbours themselves are the evidence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ NEIGHBOURS = 15
 #: What a word counts that is no more frequent in toxic examples, and how many standard errors
 #: its log odds must exceed to count more.
 BASE_WEIGHT, ERRORS = 0.1, 2.5
-_BLOCK = 32
+#: Words in the table of weights, texts multiplied with it at once, and what single precision may be off.
+_COMMON, _TEXTS, _ROUNDING = 512, 64, 1e-5
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +63,7 @@ def _ranges(starts: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Labelled examples in blocks; for every word its blocks, its largest weight in each and its weights.
+    """Labelled examples: a table of their weights for common words, and for every other word the examples that have it.
 
     Example ``owner[i]`` has the word ``hashes[i]`` ``counts[i]`` times; owners ascend.
     """
@@ -74,7 +77,7 @@ class ExampleIndex:
         self.prior = float((stands_for * toxic).sum() / stands_for.sum()) if len(ids) else 0.0
         weight = (1 + np.log(counts)) * self.idf[word]
         weight /= np.sqrt(np.bincount(owner, weight**2, len(ids)))[owner]
-        # Examples with the same heaviest word share a block, which keeps the bounds tight.
+        # Examples with the same heaviest word stand together; of equally near ones the first are taken.
         begin = np.flatnonzero(np.diff(owner, prepend=-1))
         largest = np.zeros(len(ids))
         largest[owner[begin]] = np.maximum.reduceat(weight, begin) if len(begin) else 0
@@ -87,15 +90,16 @@ class ExampleIndex:
         place[order] = np.arange(len(ids))
         place = place[owner]
 
-        by_word = np.argsort(word * len(ids) + place)
-        word, place, weight = word[by_word], place[by_word], weight[by_word]
-        self.blocks = -(-len(ids) // _BLOCK)
-        begin = np.flatnonzero(np.diff(word * self.blocks + place // _BLOCK, prepend=-1))
-        self.first = np.searchsorted(word[begin], np.arange(len(self.words) + 1)).astype(np.int32)
-        self.block = (place[begin] // _BLOCK).astype(np.int32)
-        self.largest = (np.maximum.reduceat(weight, begin) if len(begin) else weight).astype(np.float32)
-        self.starts = np.append(begin, len(word)).astype(np.int32)
-        self.place, self.weight = (place % _BLOCK).astype(np.uint8), weight.astype(np.float32)
+        common = np.argsort(-np.bincount(word, minlength=len(self.words)), kind="stable")[:_COMMON]
+        self.column = np.full(len(self.words), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((len(ids), len(common)), np.float32)
+        column = self.column[word]
+        self.table[place[column >= 0], column[column >= 0]] = weight[column >= 0]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(word[rare], kind="stable")]
+        self.first = np.searchsorted(word[rare], np.arange(len(self.words) + 1)).astype(np.int32)
+        self.place, self.weight = place[rare].astype(np.int32), weight[rare].astype(np.float32)
 
     @staticmethod
     def _idf(word: np.ndarray, toxic: np.ndarray, bad_examples: int, examples: int) -> np.ndarray:
@@ -122,39 +126,38 @@ class ExampleIndex:
 
     def nearest(self, words: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a cosine above 0, exactly."""
-        many = self.first[words + 1] - self.first[words]
-        lists, weights = _ranges(self.first[words], many), np.repeat(weights, many)
-        bounds = np.bincount(self.block[lists], self.largest[lists] * weights, self.blocks)
-        order = np.argsort(-bounds, kind="stable")
-        rank = np.empty(self.blocks, np.int64)
-        rank[order] = np.arange(self.blocks)
-        rank = rank[self.block[lists]]
-        best, where, limit, done, size = np.zeros(0), np.zeros(0, np.int64), 0.0, 0, 8
-        while done < self.blocks and bounds[order[done]] > max(limit - 1e-6, 0.0):
-            now = np.flatnonzero((rank >= done) & (rank < done + size))
-            starts = self.starts[lists[now]]
-            many = self.starts[lists[now] + 1] - starts
-            at = _ranges(starts, many)
-            slot = np.repeat((rank[now] - done) * _BLOCK, many) + self.place[at]
-            near = np.bincount(slot, self.weight[at] * np.repeat(weights[now], many))
-            hit = np.flatnonzero(near)
-            best = np.concatenate([best, near[hit]])
-            where = np.concatenate([where, order[done + hit // _BLOCK] * _BLOCK + hit % _BLOCK])
-            keep = np.lexsort((where, -best))[:k]
-            best, where = best[keep], where[keep]
-            limit = best[-1] if len(best) == k else 0.0
-            done, size = done + size, size * 2
-        return where, best
+        return next(self.search([(words, weights)], k))
+
+    def search(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for the words and weights of each of several texts."""
+        asked = np.zeros((len(texts), self.table.shape[1]), np.float32)
+        for row, (words, weights) in zip(asked, texts):
+            row[self.column[words][self.column[words] >= 0]] = weights[self.column[words] >= 0]
+        for common, (words, weights) in zip(asked @ self.table.T, texts):
+            many = self.first[words + 1] - self.first[words]
+            at = _ranges(self.first[words], many)
+            rare = np.bincount(self.place[at], self.weight[at] * np.repeat(weights, many), len(self.ids))
+            rough = common + rare
+            # Of 32 examples each the nearest: the k-th of these is no nearer than the k-th of all.
+            best = rough[: len(rough) // 32 * 32].reshape(32, -1).max(0)
+            limit = np.partition(best, -k)[-k] if len(best) >= k else 0.0
+            where = np.flatnonzero(rough >= limit - _ROUNDING)
+            column = self.column[words]
+            near = rare[where] + (self.table[where[:, None], column[column >= 0]] * weights[column >= 0]).sum(1)
+            keep = np.lexsort((where, -near))[:k]
+            keep = keep[near[keep] > 0]
+            yield where[keep], near[keep]
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """The weighted share of toxic neighbours of each text, and the neighbours' ids."""
         scores, evidence = np.full(len(column), self.prior), [[] for _ in range(len(column))]
-        for row, words, weights in self.vectors(column):
-            where, near = self.nearest(words, weights)
-            vote = self.stands_for[where] / (1.05 - np.minimum(near, 1))
-            if len(where):
-                scores[row] = (vote * self.toxic[where]).sum() / vote.sum()
-                evidence[row] = self.ids[where].tolist()
+        vectors = self.vectors(column)
+        while texts := list(islice(vectors, _TEXTS)):
+            for (row, *_), (where, near) in zip(texts, self.search([x[1:] for x in texts])):
+                vote = self.stands_for[where] / (1.05 - np.minimum(near, 1))
+                if len(where):
+                    scores[row] = (vote * self.toxic[where]).sum() / vote.sum()
+                    evidence[row] = self.ids[where].tolist()
         return scores, evidence
 
 

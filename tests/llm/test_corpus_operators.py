@@ -378,6 +378,23 @@ def test_nearest_examples_match_cosines_of_whole_texts():
     assert compared == {k for k, v in enumerate(vectors) if v.any()}
 
 
+def test_many_texts_are_searched_at_once(monkeypatch):
+    """With a small table most words are in the lists; of equally near examples the first are found."""
+    monkeypatch.setattr(toxicity, "_COMMON", 8)
+    draw = np.random.default_rng(4)
+    has = draw.random((2000, 40)) < 0.2
+    has[1000:] = has[:1000]
+    owner, word = np.nonzero(has)
+    index = toxicity.ExampleIndex(np.arange(2000), np.zeros(2000), np.ones(2000), owner, word.astype(np.uint64), np.ones(len(word)))
+    table = np.zeros((2000, 40))
+    weight = index.idf[np.searchsorted(index.words, word)]
+    table[np.argsort(index.ids)[owner], word] = weight / np.sqrt(np.bincount(owner, weight**2, 2000))[owner]
+    texts = [(np.flatnonzero(row), draw.random(row.sum())) for row in has[:100] if row.any()]
+    for (words, weights), (where, near) in zip(texts, index.search(texts, 15), strict=True):
+        cosines = table[:, words] @ weights
+        assert np.allclose(near, np.sort(cosines)[::-1][:15], atol=1e-5) and np.allclose(cosines[where], near, atol=1e-5)
+
+
 def test_examples_end_at_their_limit(spark, odd):
     labels = spark.range(14).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
     every, few = (toxicity.build_index(odd, labels, max_characters=n) for n in (10**7, 1000))
