@@ -1,15 +1,19 @@
 """Document quality by Bradley-Terry ranking.
 
 A document's strength is a weighted sum of measurements of its text.  The
-weights maximise the likelihood of preferences between pairs of labelled
-documents, where ``P(a preferred to b) = 1 / (1 + exp(strength b - strength a))``:
+weights maximise the likelihood that every good document is preferred to every
+poor one, where ``P(a preferred to b) = 1 / (1 + exp(strength b - strength a))``:
 logistic regression on differences of measurements, without an intercept.  The
 limit between good and poor is the quantile of the strengths that leaves as many
-documents below it as the labels call poor.
+labelled documents below it as are poor.
+
+All pairs count, but none is formed: documents of one class and nearly the same
+strength share a cell, and sums over the cells stand for the pairs between them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +24,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.text_arrays import byte_view, slices, words_of
 
-#: Labelled documents of each class that the ranking learns from, and pairs drawn from them.
-MAX_LABELLED = 6_000
-PAIRS = 60_000
+#: Cells to a unit of strength while the weights are fitted, and when the limit is found.
+_CELLS, _FINE_CELLS = 10, 1_000
 #: Documents with at least this score count as good.
 GOOD = 0.7
 
@@ -85,59 +88,104 @@ class Ranking:
         return 1 / (1 + np.exp(-odds))
 
 
-def fit_pairs(better: np.ndarray, worse: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3, seed: int = 7) -> np.ndarray:
-    """Bradley-Terry weights from random pairs of a better and a worse row, by Newton's method."""
-    draw = np.random.default_rng(seed)
-    gaps = better[draw.integers(len(better), size=pairs)] - worse[draw.integers(len(worse), size=pairs)]
-    weights = np.zeros(gaps.shape[1])
+#: From measurements and whether each row is good to keys and a row of sums for each key.
+Part = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def _cells(weights: np.ndarray, per_unit: int, moments: bool = True) -> Part:
+    """For every cell its documents and the sums of their measurements, or else of their strengths."""
+
+    def part(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        strengths = x @ weights
+        keys, at = np.unique(2 * np.floor(strengths * per_unit).astype(np.int64) + good, return_inverse=True)
+        order = np.argsort(at, kind="stable")
+        rows = np.column_stack([np.ones(len(x)), x if moments else strengths])[order]
+        return keys, np.add.reduceat(rows, np.searchsorted(at[order], np.arange(len(keys))))
+
+    return part
+
+
+def _products(weights: np.ndarray, places: list[np.ndarray], factors: list[np.ndarray]) -> Part:
+    """The matrix of products of measurements; ``factors`` at the strengths ``places`` weigh the poor and the good rows."""
+
+    def part(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        poor_factor, good_factor = (np.interp(x @ weights, *curve) for curve in zip(places, factors))
+        return np.arange(x.shape[1]), (x * np.where(good, good_factor, poor_factor)[:, None]).T @ x
+
+    return part
+
+
+def _fit(total: Callable[[Part, int], tuple[np.ndarray, np.ndarray]], width: int, ridge: float) -> np.ndarray:
+    """Weights by Newton's method; ``total`` adds up a part's sums, so many to a key, over all labelled documents."""
+    weights = np.zeros(width)
     for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-        slope = gaps.T @ p / pairs - ridge * weights
-        bend = (gaps * (p * (1 - p))[:, None]).T @ gaps / pairs + ridge * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        keys, sums = total(_cells(weights, _CELLS), width + 1)
+        order = np.argsort(keys)
+        poor, good = (sums[order][keys[order] % 2 == kind] for kind in (0, 1))
+        places = [x[:, 1:] @ weights / x[:, 0] for x in (poor, good)]
+        p = 1 / (1 + np.exp(np.clip(places[1][:, None] - places[0], -500, 500)))
+        q = p * (1 - p)
+        pairs = poor[:, 0].sum() * good[:, 0].sum()
+        slope = (p @ poor[:, 0]) @ good[:, 1:] - (good[:, 0] @ p) @ poor[:, 1:]
+        keys, products = total(_products(weights, places, [good[:, 0] @ q, q @ poor[:, 0]]), width)
+        mixed = good[:, 1:].T @ q @ poor[:, 1:]
+        bend = (products[np.argsort(keys)] - mixed - mixed.T) / pairs + ridge * np.eye(width)
+        step = np.linalg.solve(bend, slope / pairs - ridge * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, quality)``.
+def fit_pairs(better: np.ndarray, worse: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Bradley-Terry weights from all pairs of a better and a worse row."""
+    x, good = np.concatenate([better, worse]), np.arange(len(better) + len(worse)) < len(better)
+    return _fit(lambda part, _: part(x, good), x.shape[1], ridge)
+
+
+def _total(rows: DataFrame, part: Part, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of a part over all of ``rows(quality, x)``, added up across the cluster."""
+    names = [f"s{k}" for k in range(width)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                keys, sums = part(x, batch["quality"].to_numpy() == 1)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(s) for s in sums.T)], ["key", *names])
+
+    parts = rows.mapInArrow(run, ", ".join(["key long", *(f"{name} double" for name in names)]))
+    found = parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    return found["key"].to_numpy(), np.column_stack([found[name].to_numpy() for name in names])
+
+
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all of ``docs(doc_id, text)`` that have a label in ``labels(doc_id, quality)``.
 
-    At most ``max_labelled`` labelled documents of each class are used, chosen by
-    a hash of their id; all labels count towards the share of poor documents.
     Without documents of both classes every text scores ``GOOD``.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-    shares = dict(known.groupBy("quality").count().toArrow().select(["quality", "count"]).to_pandas().values.tolist())
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = known.where("quality = 1").orderBy(*order).limit(max_labelled).unionAll(
-        known.where("quality = 0").orderBy(*order).limit(max_labelled)
-    )
+    width = measure(pa.array([""])).shape[1]
 
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_measure_all(texts)), pa.list_(pa.float64()))
-
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(picked), "doc_id")  # at most 2 * max_labelled ids
-        .select("quality", F.arrow_udf(measured, "array<double>")("text").alias("x"))
-        .toArrow()
-    )
-    width = measure(pa.array([""])).shape[1]
-    x = np.array(rows["x"].to_pylist(), float).reshape(-1, width)
-    good = rows["quality"].to_numpy() == 1
-    if good.all() or not good.any():
-        return Ranking(np.zeros(width), 0.0)
-    weights = fit_pairs(x[good], x[~good])
-    strengths = x @ weights
-    # The two classes are weighted to their shares among all labels.
-    weight = np.where(good, shares[1] / good.sum(), shares[0] / (~good).sum())
-    order = np.argsort(strengths)
-    below = np.cumsum(weight[order]) / weight.sum()
-    at = int(np.searchsorted(below, shares[0] / (shares[0] + shares[1]) - 1e-9))
-    after = min(at + 1, len(order) - 1)
-    return Ranking(weights, float(strengths[order[at]] + strengths[order[after]]) / 2)
+        x = _measure_all(texts)
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * width, x.ravel())
+
+    # Measurements are much shorter than texts, so they are what is joined.
+    found = docs.select("doc_id", F.arrow_udf(measured, "array<double>")("text").alias("x"))
+    rows = found.join(known, "doc_id").select("quality", "x").persist()
+    try:
+        counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+        if len(counts) < 2:
+            return Ranking(np.zeros(width), 0.0)
+        weights = _fit(lambda part, size: _total(rows, part, size), width, ridge=1e-3)
+        _, sums = _total(rows, _cells(weights, _FINE_CELLS, moments=False), 2)
+    finally:
+        rows.unpersist()
+    n, strengths = sums[np.argsort(sums[:, 1] / sums[:, 0])].T
+    strengths, below = strengths / n, np.cumsum(n)
+    at, after = np.searchsorted(below, [counts[0] - 0.5, counts[0] + 0.5])
+    return Ranking(weights, float(strengths[at] + strengths[after]) / 2)
 
 
 def quality_udf(spark: SparkSession, ranking: Ranking):

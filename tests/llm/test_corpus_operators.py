@@ -337,6 +337,17 @@ def test_quality_ranking_orders_pairs_and_handles_odd_input(spark, odd, none):
     assert none.select(quality.quality_udf(spark, quality.Ranking(np.zeros(40), 0.0))("text")).count() == 0
 
 
+def test_quality_weights_equal_a_fit_of_every_pair():
+    draw = np.random.default_rng(5)
+    good, bad = draw.normal(0.4, 1, (90, 3)), draw.normal(0, 1, (70, 3))
+    gaps, weights = (good[:, None] - bad).reshape(-1, 3), np.zeros(3)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(gaps @ weights))
+        bend = (gaps * (p * (1 - p))[:, None]).T @ gaps / len(gaps) + 1e-3 * np.eye(3)
+        weights += np.linalg.solve(bend, gaps.T @ p / len(gaps) - 1e-3 * weights)
+    assert np.allclose(quality.fit_pairs(good, bad), weights, atol=2e-3)
+
+
 def test_quality_and_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
