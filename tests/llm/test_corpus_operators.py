@@ -348,6 +348,25 @@ def test_quality_weights_equal_a_fit_of_every_pair():
     assert np.allclose(quality.fit_pairs(good, bad), weights, atol=2e-3)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Made-up texts: the poor ones of the second kind are few among many, and each of them counts for the limit."""
+    kinds = "case when id % 2 = 0 then 'the old mill stands by the river' when id % 1000 = 1 then 'a|b|c {} <> [] ==' else '$$ %% 12 ## && 99' end"
+    docs = spark.range(16_000).selectExpr("id doc_id", f"concat({kinds}, ' ', id % 7) text")
+    seen = spark.sparkContext.accumulator(0)
+    part = quality._total
+
+    def counted(rows, *how):
+        seen.add(rows.count())
+        return part(rows, *how)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_total", counted)
+        ranking = quality.learn_ranking(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) quality"))
+    assert seen.value and seen.value % 16_000 == 0
+    scores = ranking.score(quality.measure(pa.array(["the old mill stands by the river 3", "a|b|c {} <> [] == 3", "$$ %% 12 ## && 99 3"])))
+    assert scores[0] > quality.GOOD > scores[1:].max()
+
+
 def test_quality_and_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
