@@ -96,3 +96,9 @@ def test_a_message_resent_thousands_of_times_counts_once(spark):
     assert {r.token: r.n for r in trends.tag_counts(msgs, "hashtag").collect()} == {"#x": 2, "#y": 2}
     assert [(r.msg_id, r.copies, r.same) for r in trends.resent_messages(df).collect()] == [(2, 3000, True)]
     assert [(r.msg_id, r.lag) for r in lateness.late_messages(df, 10.0, blocks=3).collect()] == [(4, 25.0)]
+
+
+def test_windows_add_up_their_slots(spark):
+    msgs = feed(spark, [*FEED, (6, -3, None), (7, 90, "@ana #red #red")])
+    slots = trends.window_entries(msgs, length=trends.WINDOW_SLIDE)
+    assert sorted(map(str, trends.entries_of_slots(slots).collect())) == sorted(map(str, trends.window_entries(msgs).collect()))
