@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import classification as clf
@@ -60,3 +61,18 @@ def test_spam_is_found_by_text_and_place(spark, data_root):
     # Equal texts at equal places have equal scores, whatever their flags.
     alike = rows.groupBy("text", "x", "y").agg((F.max("score") - F.min("score")).alias("gap"))
     assert alike.where("gap > 1e-9").count() == 0
+
+
+def test_spam_model_reads_rows_that_are_parsed_already(spark, small_dir, monkeypatch):
+    """Its many passes must not parse the lines again."""
+    out, given = f"{checkpoint_dir(spark)}/spam-{uuid.uuid4().hex}", []
+
+    def fit(self, rows):
+        given.extend(rows.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(geo.Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        geo.spam_detector(spark, small_dir, out_dir=out)
+    assert given and all("/rows/" in file for file in given)
+    assert spark.read.parquet(f"{out}/rows").count() == geo.accepted_lines(spark, small_dir).count()
