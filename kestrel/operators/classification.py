@@ -12,11 +12,10 @@ hinge loss without intercept, step ``1/sqrt(t)``:
 stopping after ``iterations`` steps or at the first step t >= 2 whose change
 has norm below ``tol * max(|w|, 1)``.  Each step is one distributed pass over
 the cached training rows: the current weights go out as a broadcast variable,
-every partition adds up its violating rows into a partial gradient (numpy
-directly over Arrow record batches).  With few partitions the dense partials go straight to
-the driver in a single stage; with many, a grouped sum on the executors
-reduces them to at most ``buckets`` values first.  Nothing the driver holds
-grows with the number of rows.
+every task adds up its violating rows into a partial gradient (numpy over
+rows packed into plain buffers), and a grouped sum on the executors reduces
+these to at most ``buckets`` values.  Nothing the driver holds grows with the
+number of rows.
 
 ``linear_svc`` fits the same objective family with Spark ML's ``LinearSVC``, and
 ``kestrel.operators.model_choice`` many such models at once.
@@ -92,30 +91,44 @@ def train_test_split(df: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED
     )
 
 
+_PACKED = "rows long, bad long, lengths binary, buckets binary, signed binary"
+
+
+def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of training rows as one row of plain buffers.
+
+    They hold the rows' numbers of entries, and every entry's bucket and its value times ``y``.  Beside
+    them are the number of rows and of those whose label is neither 0 nor 1.
+    """
+    for batch in batches:
+        label = batch.column("label").to_numpy(zero_copy_only=False)
+        indices = batch.column("indices")
+        lengths = indices.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int32)
+        values = batch.column("values").flatten().to_numpy(zero_copy_only=False)
+        buckets = indices.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+        signed = values * np.repeat(label * 2.0 - 1.0, lengths)
+        counts = [[batch.num_rows], [int((~np.isin(label, (0.0, 1.0))).sum())]]
+        packed = [pa.array([array.tobytes()], pa.binary()) for array in (lengths, buckets, signed)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, counts), *packed], ["rows", "bad", "lengths", "buckets", "signed"])
+
+
 def _partition_gradients(weights_bc, num_features: int):
-    """Per partition: the sum of ``y * x`` over rows with ``y * (w . x) < 1``.
+    """Per partition of packed rows: the sum of ``y * x`` over rows with ``y * (w . x) < 1``.
 
-    Works on Arrow record batches directly (no pandas conversion) and gives
-    sparse ``(bucket, g)`` rows for a grouped sum.
+    Gives sparse ``(bucket, g)`` rows for a grouped sum.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = weights_bc.value
         total = np.zeros(num_features)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            indices = batch.column("indices")
-            lengths = indices.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            if lengths.sum() == 0:
-                continue
-            idx = indices.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            val = batch.column("values").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            row = np.repeat(np.arange(batch.num_rows), lengths)
-            margin = np.bincount(row, weights=w[idx] * val, minlength=batch.num_rows)
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
-            coef = (y * ((y * margin) < 1.0))[row]
-            total += np.bincount(idx, weights=coef * val, minlength=num_features)
+            for lengths, buckets, signed in zip(*(batch.column(c) for c in ("lengths", "buckets", "signed"))):
+                lengths = np.frombuffer(lengths.as_buffer(), np.int32)
+                idx = np.frombuffer(buckets.as_buffer(), np.int32).astype(np.int64)
+                val = np.frombuffer(signed.as_buffer(), np.float64)
+                row = np.repeat(np.arange(len(lengths)), lengths)
+                short = np.bincount(row, weights=w[idx] * val, minlength=len(lengths)) < 1.0
+                total += np.bincount(idx, weights=short[row] * val, minlength=num_features)
         nz = np.nonzero(total)[0]
         yield pa.RecordBatch.from_pydict(
             {"bucket": nz.astype(np.int32), "g": total[nz]}, schema=pa.schema([("bucket", pa.int32()), ("g", pa.float64())])
@@ -133,26 +146,24 @@ def train_svm_sgd(
     tol: float = 0.001,
 ) -> tuple[np.ndarray, int]:
     """Weights and the number of steps taken, for rows ``label (0/1), indices (0-based), values``."""
-    bad = train.where(~F.col("label").isin(0.0, 1.0) | F.col("label").isNull()).limit(1).count()
-    if bad:
-        raise ValueError("SVM labels must be 0 or 1")
-    rows = train.select(
-        (F.col("label") * 2.0 - 1.0).alias("y"), F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")
-    )
-    n = rows.count()
-    w = np.zeros(num_features)
-    if n == 0:
-        return w, 0
-    # Every step is one pass over the cached rows, in the partitions of the input.
-    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # The input is read once and packed; every step is then a pass that only copies and adds up.
+    columns = (F.col(c).cast(kind).alias(c) for c, kind in (("label", "double"), ("indices", "array<int>"), ("values", "array<double>")))
+    data = train.select(*columns).mapInArrow(_pack_rows, _PACKED).persist(StorageLevel.MEMORY_AND_DISK)
     sc = train.sparkSession.sparkContext
+    w = np.zeros(num_features)
     try:
-        data.count()
+        n, bad = data.agg(F.sum("rows"), F.sum("bad")).first()
+        if bad:
+            raise ValueError("SVM labels must be 0 or 1")
+        if not n:
+            return w, 0
+        # A partial gradient for each core, however many partitions the input has.
+        shares = data.select("lengths", "buckets", "signed").coalesce(sc.defaultParallelism)
         taken = 0
         for t in range(1, iterations + 1):
             bc = sc.broadcast(w)
             grad = np.zeros(num_features)
-            partials = data.mapInArrow(_partition_gradients(bc, num_features), "bucket int, g double")
+            partials = shares.mapInArrow(_partition_gradients(bc, num_features), "bucket int, g double")
             reduced = partials.groupBy("bucket").agg(F.sum("g").alias("g")).toArrow()
             grad[reduced["bucket"].to_numpy()] = reduced["g"].to_numpy()
             bc.destroy()

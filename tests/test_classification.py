@@ -51,6 +51,27 @@ def test_svm_steps_on_two_rows(spark):
     assert w2 == pytest.approx([0.850018, -0.850018], abs=1e-6)
 
 
+def test_svm_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(float(k % 2), [k % 2], [1.0]) for k in range(40)]
+    df = spark.createDataFrame(rows, "label double, indices array<int>, values array<double>")
+    w, _ = clf.train_svm_sgd(df.mapInArrow(counted, df.schema), num_features=2, iterations=2)
+    assert w == pytest.approx([-0.850018, 0.850018], abs=1e-6) and read.value == 40
+
+
+@pytest.mark.parametrize("label", [None, 2.0])
+def test_svm_refuses_other_labels(spark, label):
+    df = spark.createDataFrame([(1.0, [0], [1.0]), (label, [], [])], "label double, indices array<int>, values array<double>")
+    with pytest.raises(ValueError):
+        clf.train_svm_sgd(df, num_features=2, iterations=1)
+
+
 def test_svm_matches_numpy_steps(spark, small_dir):
     feats = clf.train_test_split(clf.labelled_features(reviews.parse_review_lines(spark, small_dir)))
     train = feats.where(F.col("part") == "train")
